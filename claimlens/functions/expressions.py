@@ -16,17 +16,17 @@ def literal_prefix(pattern: str) -> str:
 
 
 def like_pattern(column: str | Column, pattern: str) -> Column:
-    """Case-sensitive SQL ``LIKE`` on the stored text; null never matches.
+    """Case-sensitive SQL ``LIKE`` on the stored text, for use as a filter (null never passes).
 
-    The literal prefix is added as a separate ``startswith`` predicate, which Parquet scans
-    can use for row-group skipping while a ``LIKE`` with an inner wildcard cannot.
+    The literal prefix is added as a separate ``startswith`` predicate, which is pushed into
+    Parquet scans for row-group skipping while a ``LIKE`` with an inner wildcard is not.
     """
     col = F.col(column) if isinstance(column, str) else column
     cond = col.like(pattern)
     prefix = literal_prefix(pattern)
     if prefix and prefix != pattern:
         cond = col.startswith(prefix) & cond
-    return F.coalesce(cond, F.lit(False))
+    return cond
 
 
 def not_equal_or_null_kept(column: str, value: str) -> Column:

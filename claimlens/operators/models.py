@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimlens.functions.distributions import chi2_upper_tail, normal_two_sided_p
+from claimlens.session import ensure_checkpoint_dir
 
 INTERCEPT = "(Intercept)"
 
@@ -82,44 +83,68 @@ def _softplus(eta: Column) -> Column:
     return F.greatest(eta, F.lit(0.0)) + F.log1p(F.exp(-F.abs(eta)))
 
 
-def _linear_predictor(
-    sample_col: str, columns: Sequence[str], betas: dict[str, np.ndarray], active: dict[str, list[int]]
-) -> Column:
-    """eta per row: a CASE over samples, each a literal linear combination of its kept columns."""
-    expr = None
-    for sample, beta in betas.items():
-        terms = F.lit(float(beta[0]))
-        for pos, idx in enumerate(active[sample]):
-            terms = terms + F.lit(float(beta[pos + 1])) * F.col(columns[idx])
-        branch_cond = F.col(sample_col) == F.lit(sample)
-        expr = F.when(branch_cond, terms) if expr is None else expr.when(branch_cond, terms)
-    return expr.otherwise(F.lit(0.0))
-
-
-def _newton_aggregates(design: DataFrame, sample_col: str, label: str, columns: Sequence[str], eta: Column) -> DataFrame:
-    """Per sample: upper triangle of X'WX, gradient X'(y-p), log-likelihood and |eta| range."""
-    with_p = design.select(
-        sample_col,
-        F.col(label).cast("double").alias("__y"),
-        *[F.col(c) for c in columns],
-        eta.alias("__eta"),
-    ).select(
-        "*",
-        (F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("__eta")))).alias("__p"),
+def _partial_sums(batches, label: str, columns: list[str], sample_col: str, betas: dict[str, np.ndarray]):
+    """Per-partition Newton statistics of each sample: X'WX, X'(y - p), log-likelihood, max |eta|.
+
+    Runs inside a task over Arrow batches; the partition's batches are folded into one row per
+    sample, so only (k+1)^2 + (k+1) + 2 numbers per sample leave the task.
+    """
+    import pandas as pd
+
+    m = len(columns) + 1
+    acc: dict[str, np.ndarray] = {}
+    top: dict[str, float] = {}
+    for pdf in batches:
+        for sample, part in pdf.groupby(sample_col, sort=False):
+            beta = betas.get(sample)
+            if beta is None:
+                continue
+            x = np.empty((len(part), m))
+            x[:, 0] = 1.0
+            x[:, 1:] = part[columns].to_numpy(dtype=float)
+            y = part[label].to_numpy(dtype=float)
+            eta = x @ beta
+            p = 1.0 / (1.0 + np.exp(-eta))
+            w = p * (1.0 - p)
+            h = (x * w[:, None]).T @ x
+            g = x.T @ (y - p)
+            ll = float(np.sum(y * eta - (np.maximum(eta, 0.0) + np.log1p(np.exp(-np.abs(eta))))))
+            stats = np.concatenate([h.ravel(), g, [ll]])
+            acc[sample] = acc[sample] + stats if sample in acc else stats
+            top[sample] = max(top.get(sample, 0.0), float(np.max(np.abs(eta))))
+    if acc:
+        yield pd.DataFrame({
+            sample_col: list(acc),
+            "stats": [v.tolist() for v in acc.values()],
+            "max_abs_eta": [top[k] for k in acc],
+        })
+
+
+def _newton_statistics(
+    data: DataFrame, sample_col: str, label: str, columns: list[str], betas: dict[str, np.ndarray]
+) -> dict[str, tuple[np.ndarray, np.ndarray, float, float]]:
+    """H, g, log-likelihood and max |eta| per sample at the given full coefficient vectors."""
+    m = len(columns) + 1
+    schema = T.StructType([
+        T.StructField(sample_col, T.StringType()),
+        T.StructField("stats", T.ArrayType(T.DoubleType())),
+        T.StructField("max_abs_eta", T.DoubleType()),
+    ])
+    parts = data.mapInPandas(
+        lambda it: _partial_sums(it, label, columns, sample_col, betas), schema
     )
-    y, p, e = F.col("__y"), F.col("__p"), F.col("__eta")
-    w = p * (F.lit(1.0) - p)
-    xs = [F.lit(1.0)] + [F.col(c) for c in columns]
-    aggs = []
-    m = len(xs)
-    for i in range(m):
-        for j in range(i, m):
-            aggs.append(F.sum(w * xs[i] * xs[j]).alias(f"h{i}_{j}"))
-    for i in range(m):
-        aggs.append(F.sum((y - p) * xs[i]).alias(f"g{i}"))
-    aggs.append(F.sum(y * e - _softplus(e)).alias("llh"))
-    aggs.append(F.max(F.abs(e)).alias("max_abs_eta"))
-    return with_p.groupBy(sample_col).agg(*aggs)
+    zeros = F.array_repeat(F.lit(0.0), m * m + m + 1)
+    summed = parts.groupBy(sample_col).agg(
+        F.aggregate(
+            F.collect_list("stats"), zeros, lambda acc, x: F.zip_with(acc, x, lambda a, b: a + b)
+        ).alias("stats"),
+        F.max("max_abs_eta").alias("max_abs_eta"),
+    )
+    out = {}
+    for row in summed.collect():
+        v = np.array(row["stats"])
+        out[row[sample_col]] = (v[: m * m].reshape(m, m), v[m * m: m * m + m], float(v[-1]), row["max_abs_eta"])
+    return out
 
 
 def _unpack(row, m: int) -> tuple[np.ndarray, np.ndarray]:
@@ -169,11 +194,19 @@ def fit_logits(
     ``design`` holds ``sample_col``, the 0/1 ``spec.label`` and the numeric model columns.
     """
     columns = spec.column_names
-    data = design.select(
-        sample_col,
-        F.col(spec.label).cast("double").alias(spec.label),
-        *[F.col(c).cast("double").alias(c) for c in columns],
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    ensure_checkpoint_dir(design.sparkSession)
+    # A reliable checkpoint cuts the lineage, so every iteration plans a scan of the design
+    # rows instead of re-analysing the whole plan that produced them, and a lost executor
+    # re-reads the checkpoint instead of recomputing that plan.
+    data = (
+        design.select(
+            sample_col,
+            F.col(spec.label).cast("double").alias(spec.label),
+            *[F.col(c).cast("double").alias(c) for c in columns],
+        )
+        .checkpoint(eager=True)
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     try:
         return _fit_persisted(data, spec, sample_col, max_iter, step_tol)
     finally:
@@ -201,32 +234,33 @@ def _fit_persisted(data, spec, sample_col, max_iter, step_tol) -> dict[str, Logi
         open_samples = [s for s in profile if not state[s]["done"]]
         if not open_samples:
             break
-        eta = _linear_predictor(sample_col, columns, betas, active)
-        rows = _newton_aggregates(data.filter(F.col(sample_col).isin(open_samples)), sample_col,
-                                  spec.label, columns, eta).collect()
-        for row in rows:
-            s = row[sample_col]
+        full_betas = {}
+        for s in open_samples:
+            full = np.zeros(len(columns) + 1)
+            full[0] = betas[s][0]
+            for pos, idx in enumerate(active[s]):
+                full[idx + 1] = betas[s][pos + 1]
+            full_betas[s] = full
+        stats = _newton_statistics(data, sample_col, spec.label, columns, full_betas)
+        for s, (h_full, g_full, llh, max_abs_eta) in stats.items():
             st = state[s]
             idx = [0] + [i + 1 for i in active[s]]
-            h_full, g_full = _unpack(row, len(columns) + 1)
             h = h_full[np.ix_(idx, idx)]
             g = g_full[idx]
-            llh = float(row["llh"])
             step, regular = _solve(h, g)
             scaled_step = float(np.max(np.abs(step) / (1.0 + np.abs(betas[s]))))
-            flat = abs(llh - st["llh"]) / (abs(llh) + 0.1) < 1e-10 if math.isfinite(st["llh"]) else False
+            flat = abs(llh - st["llh"]) / (abs(llh) + 0.1) < 1e-8 if math.isfinite(st["llh"]) else False
             st["h"], st["llh"] = h, llh
             if scaled_step < step_tol and regular:
                 st.update(done=True, converged=True)
                 continue
-            if flat and st["iterations"] >= 3:
-                # The likelihood no longer moves. Tiny steps mean the optimum is reached to
-                # floating-point precision; large ones mean coefficients run off to infinity.
-                diverging = scaled_step > 1e-4
-                st.update(done=True, converged=not diverging, separated=diverging)
+            if flat and st["iterations"] >= 3 and scaled_step > 1e-3:
+                # The likelihood no longer moves while coefficients keep taking large steps:
+                # they run off to infinity, the signature of (quasi-)separation.
+                st.update(done=True, converged=False, separated=True)
                 continue
             if st["iterations"] >= max_iter:
-                st.update(done=True, converged=False, separated=(row["max_abs_eta"] or 0) > 15)
+                st.update(done=True, converged=False, separated=(max_abs_eta or 0) > 15)
                 continue
             betas[s] = betas[s] + step
             st["iterations"] += 1
