@@ -147,15 +147,6 @@ def _newton_statistics(
     return out
 
 
-def _unpack(row, m: int) -> tuple[np.ndarray, np.ndarray]:
-    h = np.zeros((m, m))
-    for i in range(m):
-        for j in range(i, m):
-            h[i, j] = h[j, i] = row[f"h{i}_{j}"] or 0.0
-    g = np.array([row[f"g{i}"] or 0.0 for i in range(m)])
-    return h, g
-
-
 def _solve(h: np.ndarray, g: np.ndarray) -> tuple[np.ndarray, bool]:
     try:
         return np.linalg.solve(h, g), True
