@@ -22,13 +22,16 @@ def used_legal_codes(legal_codes: DataFrame, events: DataFrame) -> DataFrame:
     return legal_codes.join(ids, "lec_id", "left_semi").select(legal_codes.columns)
 
 
-def legal_event_details(cohort: DataFrame, events: DataFrame, codes: DataFrame) -> DataFrame:
+def legal_event_details(
+    cohort: DataFrame, events: DataFrame, codes: DataFrame, code_table: DataFrame | None = None
+) -> DataFrame:
     """Cohort row x event x code, with the scored impact.
 
     Inner joins: events without a code row drop out and a code listed twice doubles its
-    events. The code list is a bounded lookup and is broadcast after a size check.
+    events. The code list is a bounded lookup and is broadcast after a size check; when
+    ``codes`` is cut down from ``code_table``, the check counts that source table.
     """
-    code_side = bounded_broadcast(codes.select("lec_id", "impact"))
+    code_side = bounded_broadcast(codes.select("lec_id", "impact"), bounded_by=code_table)
     return (
         cohort.select("pat_publn_id", "appln_id")
         .join(events.select("appln_id", "lec_id"), "appln_id", "inner")

@@ -15,7 +15,15 @@ from pyspark.sql import functions as F
 LOOKUP_MAX_ROWS = 1_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` if it holds at most ``max_rows`` rows, else ``df`` unchanged."""
-    within = df.limit(max_rows + 1).count() <= max_rows
+def bounded_broadcast(
+    df: DataFrame, max_rows: int = LOOKUP_MAX_ROWS, bounded_by: DataFrame | None = None
+) -> DataFrame:
+    """``broadcast(df)`` if it holds at most ``max_rows`` rows, else ``df`` unchanged.
+
+    ``bounded_by`` is a table that ``df`` is drawn from (a filter or semi-join of it). It is
+    counted instead of ``df``, so the check scans one small source table rather than running
+    the plan that derives ``df``.
+    """
+    probe = df if bounded_by is None else bounded_by
+    within = probe.limit(max_rows + 1).count() <= max_rows
     return F.broadcast(df) if within else df

@@ -26,7 +26,7 @@ from claimlens.plans.modelling import SAMPLES, LitigationModel
 from claimlens.plans.study import Study
 from claimlens.session import fresh_folder
 from claimlens.sources.ingest import ingest_sources
-from claimlens.sources.sinks import write_csv, write_table
+from claimlens.sources.sinks import write_csv, write_table, write_tables
 from claimlens.sources.tables import PatentSources
 
 log = logging.getLogger(__name__)
@@ -85,9 +85,11 @@ def litigation_study(spark: SparkSession, source_folder: str, out_folder: str |
     analysis = stages.build_analysis(study, out_folder)
     sample = feat.study_sample(analysis, study.config)
     tagged = feat.tag_samples(sample, study.config)
-    for s in SAMPLES:
-        write_table(tagged.filter(F.col("sample") == s).drop("sample"), f"{out_folder}/samples/{s}")
-    pooled = spark.read.parquet(f"{out_folder}/samples/pooled")
+    written = write_tables({
+        s: (tagged.filter(F.col("sample") == s).drop("sample"), f"{out_folder}/samples/{s}")
+        for s in SAMPLES
+    })
+    pooled = written["pooled"]
     model = LitigationModel(pooled, study.config)
     diagnostics = write_table(model.diagnostics(), f"{out_folder}/fit_diagnostics")
     for row in diagnostics.filter(~F.col("converged") | F.col("separated")).collect():
@@ -101,8 +103,10 @@ def export_study_samples(spark: SparkSession, source_folder: str, out_folder: st
     study = _study(spark, source_folder)
     tagged = feat.tag_samples(study.sample, study.config)
     stored = write_table(tagged, f"{out_folder}/tagged")
-    for s in SAMPLES:
-        write_csv(stored.filter(F.col("sample") == s).drop("sample"), f"{out_folder}/{s}")
+    write_tables(
+        {s: (stored.filter(F.col("sample") == s).drop("sample"), f"{out_folder}/{s}") for s in SAMPLES},
+        writer=write_csv,
+    )
     return stored
 
 

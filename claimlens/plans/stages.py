@@ -20,20 +20,23 @@ from claimlens.operators import features as feat
 from claimlens.operators import profiling
 from claimlens.plans.study import Study
 from claimlens.session import ensure_checkpoint_dir, fresh_folder, work_root
-from claimlens.sources.sinks import completed_attempt, write_stage, write_table
+from claimlens.sources.sinks import completed_attempt, write_stage, write_table, write_tables
 
 log = logging.getLogger(__name__)
 
-# Tables written by the extract stage, in writing order, with the intermediate each holds.
-EXTRACT_TABLES = (
-    ("cohort", "cohort"),
-    ("all_office_first_grants", "all_office_grants"),
-    ("backward_citations", "backward_edges"),
-    ("forward_citations", "forward_edges"),
-    ("person_links", "person_links"),
-    ("persons", "persons"),
-    ("legal_events", "legal_events"),
-    ("legal_codes", "used_codes"),
+# Tables written by the extract stage with the intermediate each holds, in waves: a table is
+# cut down against tables written in earlier waves, and the tables of one wave are written as
+# concurrent jobs.
+EXTRACT_WAVES = (
+    (("cohort", "cohort"),),
+    (
+        ("all_office_first_grants", "all_office_grants"),
+        ("backward_citations", "backward_edges"),
+        ("forward_citations", "forward_edges"),
+        ("person_links", "person_links"),
+        ("legal_events", "legal_events"),
+    ),
+    (("persons", "persons"), ("legal_codes", "used_codes")),
 )
 
 
@@ -51,8 +54,9 @@ def extract_stage(study: Study, folder: str) -> Study:
     """
     written: dict[str, DataFrame] = {}
     current = study
-    for table, attr in EXTRACT_TABLES:
-        written[attr] = write_table(getattr(current, attr), f"{folder}/{table}")
+    for wave in EXTRACT_WAVES:
+        jobs = {attr: (getattr(current, attr), f"{folder}/{table}") for table, attr in wave}
+        written.update(write_tables(jobs))
         current = study.with_tables(**written)
     duplicates = write_table(
         profiling.first_grant_duplicates(written["all_office_grants"], study.config.cohort_office),
@@ -65,14 +69,17 @@ def extract_stage(study: Study, folder: str) -> Study:
 def prepare_stage(study: Study, folder: str) -> DataFrame:
     """Write the analysis table (continent level order in its metadata) and the audit of
     cohort rows lacking a filing date; return the analysis table read back."""
-    missing = write_table(
-        feat.missing_filing_dates(study.cohort, study.sources.applications, study.config.sentinel_date),
-        f"{folder}/missing_filing_dates",
+    missing = feat.missing_filing_dates(
+        study.cohort, study.sources.applications, study.config.sentinel_date
     )
-    n_missing = missing.count()
+    written = write_tables({
+        "missing": (missing, f"{folder}/missing_filing_dates"),
+        "analysis": (study.analysis, f"{folder}/analysis"),
+    })
+    n_missing = written["missing"].count()
     if n_missing:
         log.warning("%d cohort rows lack a known filing date", n_missing)
-    return write_table(study.analysis, f"{folder}/analysis")
+    return written["analysis"]
 
 
 def build_analysis(study: Study, folder: str) -> DataFrame:
@@ -91,23 +98,25 @@ def resumable_build(study: Study, run_folder: str, stop_after: str | None = None
 
     A stage with a completion marker is read back, not recomputed. A stage without one (never
     started, or stopped while writing) is written again whole into a fresh attempt folder.
-    ``stop_after`` ends the run after the named stage, which is how a stopped run is simulated.
+    ``stop_after`` ends the run after the wave holding the named stage, which is how a stopped
+    run is simulated.
     """
     spark = study.spark
     written: dict[str, DataFrame] = {}
     current = study
-    stages = [(table, attr) for table, attr in EXTRACT_TABLES] + [("analysis", "analysis")]
-    for table, attr in stages:
-        stage_dir = f"{run_folder}/{table}"
-        attempt = completed_attempt(spark, stage_dir)
-        if attempt is not None:
-            df = spark.read.parquet(attempt)
-        else:
-            df = write_stage(getattr(current, attr), stage_dir)
-        written[attr] = df
+    for wave in EXTRACT_WAVES + ((("analysis", "analysis"),),):
+        pending = {}
+        for table, attr in wave:
+            attempt = completed_attempt(spark, f"{run_folder}/{table}")
+            if attempt is not None:
+                written[attr] = spark.read.parquet(attempt)
+            else:
+                pending[attr] = (getattr(current, attr), f"{run_folder}/{table}")
+        written.update(write_tables(pending, writer=write_stage))
         current = study.with_tables(**written)
-        if stop_after == table:
-            return df
+        for table, attr in wave:
+            if stop_after == table:
+                return written[attr]
     return written["analysis"]
 
 

@@ -19,6 +19,7 @@ from claimlens.operators import features as feat
 from claimlens.operators import geography as geo
 from claimlens.operators import legal
 from claimlens.operators import parties
+from claimlens.session import ensure_checkpoint_dir
 from claimlens.sources.tables import PatentSources
 
 
@@ -28,6 +29,7 @@ class Study:
     def __init__(self, sources: PatentSources, config: StudyConfig = DEFAULT):
         self.sources = sources
         self.config = config
+        self._given: frozenset[str] = frozenset()
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, config: StudyConfig = DEFAULT) -> "Study":
@@ -167,7 +169,9 @@ class Study:
 
     @cached_property
     def legal_details(self) -> DataFrame:
-        return legal.legal_event_details(self.cohort, self.legal_events, self.used_codes)
+        return legal.legal_event_details(
+            self.cohort, self.legal_events, self.used_codes, code_table=self.sources.legal_codes
+        )
 
     @cached_property
     def legal_sums(self) -> DataFrame:
@@ -175,18 +179,25 @@ class Study:
 
     # -- Prepare: analysis table -----------------------------------------------------------
 
+    @cached_property
+    def cohort_class_counts(self) -> DataFrame:
+        """``class_counts`` restricted to the cohort's applications."""
+        rows = self.sources.classifications.join(self.cohort.select("appln_id"), "appln_id", "left_semi")
+        return feat.class_counts(rows)
+
     @cached_property
     def analysis(self) -> DataFrame:
+        study = self.pinned_cohort()
         return feat.assemble_features(
-            self.cohort,
-            self.sources.applications,
-            self.forward_counts,
-            self.backward_indicators,
-            self.class_counts,
-            self.team,
-            self.legal_sums,
-            self.publication_continent,
-            self.config,
+            study.cohort,
+            study.sources.applications,
+            study.forward_counts,
+            study.backward_indicators,
+            study.cohort_class_counts,
+            study.team,
+            study.legal_sums,
+            study.publication_continent,
+            study.config,
         )
 
     @cached_property
@@ -197,11 +208,26 @@ class Study:
     def design(self) -> DataFrame:
         return feat.model_design_rows(self.sample, self.config)
 
+    def pinned_cohort(self) -> "Study":
+        """This study with the cohort computed once and read back from a reliable checkpoint.
+
+        The cohort feeds every indicator branch of the analysis table (citations both ways,
+        people, legal events, classes). Pinning it lets each branch read the small checkpointed
+        cohort instead of rerunning the class match over the classification table, and a lost
+        executor re-reads the checkpoint rather than that plan. A study whose cohort was given,
+        for example read back from a written stage, is returned as it is.
+        """
+        if "cohort" in self._given:
+            return self
+        ensure_checkpoint_dir(self.spark)
+        return self.with_tables(cohort=self.cohort.checkpoint(eager=True))
+
     def with_tables(self, **frames: DataFrame) -> "Study":
         """A study in which the named intermediates are given, for example read back from
         written stages; everything downstream of them is derived from the given tables."""
         other = Study(self.sources, self.config)
-        for name, df in frames.items():
+        other._given = self._given | frozenset(frames)
+        for name, df in {**{n: self.__dict__[n] for n in self._given}, **frames}.items():
             if not isinstance(getattr(type(self), name, None), cached_property):
                 raise AttributeError(f"unknown intermediate {name}")
             other.__dict__[name] = df

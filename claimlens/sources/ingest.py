@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.sources.schemas import SOURCES
-from claimlens.sources.sinks import write_table
+from claimlens.sources.sinks import write_tables
 from claimlens.sources.tables import check_schema
 
 
@@ -39,10 +39,8 @@ def ingest_sources(spark: SparkSession, raw_folder: str, out_folder: str) -> Dat
         df = spark.read.parquet(f"{raw_folder}/{name}.parquet")
         check_schema(name, df.schema, schema)
         raw[name] = df.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
-    reports = []
-    for name, df in raw.items():
-        written = write_table(df, f"{out_folder}/{name}")
-        reports.append(key_report(written, name.lower()))
+    written = write_tables({name: (df, f"{out_folder}/{name}") for name, df in raw.items()})
+    reports = [key_report(df, name.lower()) for name, df in written.items()]
     result = reports[0]
     for r in reports[1:]:
         result = result.unionByName(r)
