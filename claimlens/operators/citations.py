@@ -184,14 +184,20 @@ def backward_indicators(edges: DataFrame) -> DataFrame:
     )
 
 
-def approx_citing_publication_counts(citations: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct citing publications per cited publication (HyperLogLog++)."""
-    return (
+def citing_publication_counts(citations: DataFrame) -> DataFrame:
+    """Distinct citing publications per cited patent publication, exactly.
+
+    Two aggregations: the (cited, citing) pairs are deduplicated first, shuffled on both ids so
+    a heavily cited publication spreads over many tasks, then counted per cited id with a
+    map-side partial count. A distinct-count sketch would keep a register array per cited id
+    in every task, larger than the few pairs most publications have, and could not bound the
+    error of every one of millions of estimates. The count is at least 1 per cited id.
+    """
+    pairs = (
         citations.filter(F.col("cited_pat_publn_id") != 0)
-        .groupBy("cited_pat_publn_id")
-        .agg(
-            F.greatest(F.lit(1).cast("long"), F.approx_count_distinct("pat_publn_id", rsd))
-            .cast("long")
-            .alias("citers")
-        )
+        .select("cited_pat_publn_id", "pat_publn_id")
+        .distinct()
     )
+    return pairs.groupBy("cited_pat_publn_id").agg(
+        F.greatest(F.lit(1).cast("long"), F.count("pat_publn_id").cast("long")).alias("citers")
+    )
\ No newline at end of file

@@ -289,8 +289,13 @@ def science_citation_counts(spark: SparkSession, source_folder: str) -> DataFram
 
 
 def approx_citing_publication_counts(spark: SparkSession, source_folder: str) -> DataFrame:
+    """Citing publications per cited publication over the whole citation table.
+
+    Any estimate within 5% would do; the exact count is used because it bounds every estimate
+    and its shuffle is no larger than the distinct citation pairs.
+    """
     sources = PatentSources.from_folder(spark, source_folder)
-    return cit.approx_citing_publication_counts(sources.citations)
+    return cit.citing_publication_counts(sources.citations)
 
 
 # -- Classes, people, geography -----------------------------------------------------------------
