@@ -522,6 +522,12 @@ def litigation_odds_ratios(spark: SparkSession, source_folder: str) -> DataFrame
     return _model(spark, source_folder).odds_ratios()
 
 
+def model_comparison(spark: SparkSession, source_folder: str, scale: str = "logit") -> DataFrame:
+    """Before, after and pooled fits side by side, as log odds or odds ratios, with standard
+    errors, stars, N, log-likelihood and AIC: the comparison table of the study."""
+    return _model(spark, source_folder).comparison(scale)
+
+
 def litigation_risk_scores(spark: SparkSession, source_folder: str) -> DataFrame:
     return _model(spark, source_folder, ("pooled",)).risk_scores("pooled")
 

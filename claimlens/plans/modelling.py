@@ -87,6 +87,51 @@ class LitigationModel:
             significance_stars("p").alias("stars"),
         )
 
+    def comparison(self, scale: str = "logit") -> DataFrame:
+        """The fits side by side: one row per term, and per sample its estimate (or odds ratio
+        with ``scale="odds"``), standard error of the log odds and significance stars; then
+        rows ``N``, ``Log Likelihood`` and ``AIC`` carrying those values in the estimate
+        columns. A term left out of a sample's fit is null there."""
+        if scale not in ("logit", "odds"):
+            raise ValueError("scale is 'logit' or 'odds'")
+        order = {t: i for i, t in enumerate([mdl.INTERCEPT] + self.spec.term_names)}
+        value = "estimate" if scale == "logit" else "odds_ratio"
+        coef = self.coefficients().select(
+            "sample",
+            "term",
+            F.col(value).alias("estimate"),
+            "se",
+            significance_stars("p").alias("stars"),
+        )
+        stats = self.fit_statistics().join(self.pseudo_r2().select("sample", "llh"), "sample")
+        extra = [("N", F.col("n").cast("double")), ("Log Likelihood", F.col("llh")), ("AIC", F.col("aic"))]
+        summary = None
+        for label, expr in extra:
+            part = stats.select(
+                "sample",
+                F.lit(label).alias("term"),
+                expr.alias("estimate"),
+                F.lit(None).cast("double").alias("se"),
+                F.lit(None).cast("string").alias("stars"),
+            )
+            summary = part if summary is None else summary.unionByName(part)
+        rank = F.create_map(*[x for t, i in order.items() for x in (F.lit(t), F.lit(i))])
+        ranked = coef.unionByName(summary).withColumn(
+            "term_order",
+            F.coalesce(
+                rank[F.col("term")],
+                F.when(F.col("term") == "N", len(order))
+                .when(F.col("term") == "Log Likelihood", len(order) + 1)
+                .otherwise(len(order) + 2),
+            ),
+        )
+        wide = ranked.groupBy("term_order", "term").pivot("sample", list(self.samples)).agg(
+            F.first("estimate").alias("estimate"),
+            F.first("se").alias("se"),
+            F.first("stars").alias("stars"),
+        )
+        return wide.orderBy("term_order").drop("term_order")
+
     def risk_scores(self, sample: str = "pooled") -> DataFrame:
         fit = self.fits[sample]
         return self.tagged.filter(F.col("sample") == sample).select(
