@@ -9,7 +9,12 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **extra: str) -> SparkSession:
-    """A session tuned for this workload: AQE with skew handling, UTC, no web UI."""
+    """A session tuned for this workload: AQE with skew handling, UTC, no web UI.
+
+    ``shuffle_partitions`` is the upper bound AQE coalesces down from; on a cluster size it so
+    that the largest shuffle (citation edges) gives partitions of a few hundred MB, e.g. a few
+    thousand for tens of TB of citations.
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName("claimlens")
@@ -20,6 +25,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **extra
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Checkpoints (the pinned cohort, the model design) are removed once unreferenced.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     for key, value in extra.items():
         builder = builder.config(key, value)
