@@ -63,7 +63,9 @@ def run_legal_score_stream(
     if path_glob:
         reader = reader.option("pathGlobFilter", path_glob)
     events = reader.parquet(events_path)
-    cohort = study.cohort.select("appln_id")
+    # Every micro-batch joins the static side again; pinning the cohort makes that a read of
+    # the small checkpointed cohort instead of a new class match over the classifications.
+    cohort = study.pinned_cohort().cohort.select("appln_id")
     updates = score_updates(events, cohort, study.sources.legal_codes)
     query = (
         updates.writeStream.outputMode("update")
