@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlens.config import DEFAULT
@@ -200,4 +200,42 @@ def citing_publication_counts(citations: DataFrame) -> DataFrame:
     )
     return pairs.groupBy("cited_pat_publn_id").agg(
         F.greatest(F.lit(1).cast("long"), F.count("pat_publn_id").cast("long")).alias("citers")
-    )
\ No newline at end of file
+    )
+
+# Days per year used to put citation lags into whole-year bins.
+DAYS_PER_YEAR = 365.25
+
+
+def lag_distribution(lags: DataFrame, cohort: DataFrame) -> DataFrame:
+    """Yearly histogram of forward-citation lags: citations, those to litigated patents,
+    share and cumulative share per whole lag year (floor of days / 365.25).
+
+    The lags are first counted per cited patent and lag year with a map-side partial count, so
+    only one row per patent and year meets the cohort's litigation flags. The histogram has one
+    row per distinct lag year, a number bounded by the span of filing dates, so the cumulative
+    share is a running sum over that small table.
+    """
+    per_patent = lags.groupBy(
+        "cited_pat_publn_id",
+        F.floor(F.col("lag_days") / F.lit(DAYS_PER_YEAR)).cast("int").alias("lag_year"),
+    ).agg(F.count(F.lit(1)).alias("n"))
+    flags = cohort.select(F.col("pat_publn_id").alias("cited_pat_publn_id"), "litigated")
+    hist = (
+        per_patent.join(flags, "cited_pat_publn_id", "left")
+        .groupBy("lag_year")
+        .agg(
+            F.sum("n").alias("citations"),
+            F.sum(F.when(F.col("litigated") == 1, F.col("n")).otherwise(0)).alias("litigated_citations"),
+        )
+    )
+    total = F.sum("citations").over(Window.partitionBy())
+    running = F.sum("citations").over(
+        Window.orderBy("lag_year").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return hist.select(
+        "lag_year",
+        F.col("citations").cast("long").alias("citations"),
+        F.col("litigated_citations").cast("long").alias("litigated_citations"),
+        (F.col("citations") / total).alias("share"),
+        (running / total).alias("cumulative_share"),
+    )

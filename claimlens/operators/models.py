@@ -296,6 +296,49 @@ def _attach_residual_summary(data: DataFrame, fits: dict[str, LogitFit], label:
         fits[row[sample_col]].residual_summary = (row["mn"], q[0], q[1], q[2], row["mx"])
 
 
+def separation_report(design: DataFrame, spec: LogitSpec, sample_col: str = "sample") -> DataFrame:
+    """Per sample and model term, the term's range among positive and among other rows.
+
+    ``status`` is ``constant`` when the term takes one value in the sample, ``one_outcome``
+    when the sample has only positive or only other rows, ``complete`` when the two ranges do
+    not meet, ``quasi`` when they only touch at one value (an indicator that no positive row
+    carries, say) and ``none`` otherwise. A term that separates the outcome alone has no
+    finite maximum-likelihood estimate, so its coefficient and standard error grow without
+    bound. One grouped aggregation with map-side partial min/max computes every range.
+    """
+    label = F.col(spec.label) == 1
+    aggs = []
+    for i, c in enumerate(spec.column_names):
+        value = F.col(c).cast("double")
+        aggs += [
+            F.min(F.when(label, value)).alias(f"pmn{i}"),
+            F.max(F.when(label, value)).alias(f"pmx{i}"),
+            F.min(F.when(~label, value)).alias(f"omn{i}"),
+            F.max(F.when(~label, value)).alias(f"omx{i}"),
+        ]
+    ranges = design.groupBy(sample_col).agg(*aggs)
+    per_term = F.array(*[
+        F.struct(
+            F.lit(term).alias("term"),
+            F.col(f"pmn{i}").alias("positive_min"),
+            F.col(f"pmx{i}").alias("positive_max"),
+            F.col(f"omn{i}").alias("other_min"),
+            F.col(f"omx{i}").alias("other_max"),
+        )
+        for i, term in enumerate(spec.term_names)
+    ])
+    rows = ranges.select(sample_col, F.inline(per_term))
+    pmn, pmx, omn, omx = (F.col(c) for c in ("positive_min", "positive_max", "other_min", "other_max"))
+    status = (
+        F.when(pmn.isNull() | omn.isNull(), F.lit("one_outcome"))
+        .when((pmn == pmx) & (omn == omx) & (pmn == omn), F.lit("constant"))
+        .when((pmx < omn) | (omx < pmn), F.lit("complete"))
+        .when((pmx == omn) | (omx == pmn), F.lit("quasi"))
+        .otherwise(F.lit("none"))
+    )
+    return rows.withColumn("status", status)
+
+
 def linear_predictor(fit: LogitFit) -> Column:
     """eta = intercept + coefficients times the fit's model columns."""
     eta = F.lit(float(fit.beta[0]))
@@ -413,6 +456,30 @@ def deviance_residual(fit_by_sample: dict[str, LogitFit], label: str, sample_col
     return F.signum(y - p) * F.sqrt(F.greatest(F.lit(-2.0) * ll, F.lit(0.0)))
 
 
+def likelihood_ratio_rows(
+    full: dict[str, LogitFit], reduced: dict[str, LogitFit], order: Sequence[str]
+) -> list[dict]:
+    """Likelihood-ratio test of each full fit against its reduced fit on the same rows.
+
+    G2 = 2 (llh_full - llh_reduced) with df the number of terms the full fit estimates beyond
+    the reduced one; a sample whose either fit is separated is flagged, since its G2 then
+    depends on where the iterations stopped.
+    """
+    rows = []
+    for s in order:
+        if s not in full or s not in reduced:
+            continue
+        f, r = full[s], reduced[s]
+        df = f.k - r.k
+        g2 = 2.0 * (f.llh - r.llh)
+        rows.append({
+            "sample": s, "llh_full": f.llh, "llh_reduced": r.llh, "g2": g2, "df": df,
+            "p": chi2_upper_tail(g2, df) if df > 0 else float("nan"),
+            "separated": bool(f.separated or r.separated),
+        })
+    return rows
+
+
 def fit_statistics_rows(fits: dict[str, LogitFit], order: Sequence[str]) -> list[dict]:
     """n, k, deviances, degrees of freedom, AIC and deviance-residual quartiles per sample."""
     rows = []
@@ -493,6 +560,16 @@ FIT_STATISTICS_SCHEMA = T.StructType([
     T.StructField("res_max", T.DoubleType()),
 ])
 
+LIKELIHOOD_RATIO_SCHEMA = T.StructType([
+    T.StructField("sample", T.StringType()),
+    T.StructField("llh_full", T.DoubleType()),
+    T.StructField("llh_reduced", T.DoubleType()),
+    T.StructField("g2", T.DoubleType()),
+    T.StructField("df", T.IntegerType()),
+    T.StructField("p", T.DoubleType()),
+    T.StructField("separated", T.BooleanType()),
+])
+
 DIAGNOSTICS_SCHEMA = T.StructType([
     T.StructField("sample", T.StringType()),
     T.StructField("n", T.LongType()),

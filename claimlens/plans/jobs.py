@@ -22,7 +22,7 @@ from claimlens.operators import parties
 from claimlens.operators import profiling
 from claimlens.operators import reports
 from claimlens.plans import stages
-from claimlens.plans.modelling import SAMPLES, LitigationModel
+from claimlens.plans.modelling import SAMPLES, LitigationModel, window_sensitivity
 from claimlens.plans.study import Study
 from claimlens.session import fresh_folder
 from claimlens.sources.ingest import ingest_sources
@@ -267,6 +267,13 @@ def forward_citations_by_window(spark: SparkSession, source_folder: str, windows
     return cit.forward_citations_by_window(study.cohort, study.forward_lags, windows)
 
 
+def forward_citation_lag_distribution(spark: SparkSession, source_folder: str) -> DataFrame:
+    """Yearly histogram of the cohort's forward-citation lags, with cumulative shares: how much
+    of a patent's citations a five-year window captures."""
+    study = _study(spark, source_folder)
+    return cit.lag_distribution(study.forward_lags, study.cohort)
+
+
 def forward_citation_date_extent(spark: SparkSession, source_folder: str) -> DataFrame:
     return _study(spark, source_folder).dated_forward.agg(
         F.min("citing_appln_filing_date").alias("min_citing"),
@@ -532,6 +539,26 @@ def litigation_risk_scores(spark: SparkSession, source_folder: str) -> DataFrame
     return _model(spark, source_folder, ("pooled",)).risk_scores("pooled")
 
 
+def logit_likelihood_ratio_test(spark: SparkSession, source_folder: str) -> DataFrame:
+    """Likelihood-ratio test of the continent terms in each sample, the companion of the joint
+    Wald test."""
+    return _model(spark, source_folder).continent_likelihood_ratio()
+
+
+def separation_report(spark: SparkSession, source_folder: str) -> DataFrame:
+    """Per sample and model term, whether litigated and other patents are separated by it."""
+    return _model(spark, source_folder).separation()
+
+
+def litigation_logit_by_window(
+    spark: SparkSession, source_folder: str, windows=DEFAULT.sensitivity_windows
+) -> DataFrame:
+    """The pooled logit refitted with forward citations counted under each window."""
+    study = _study(spark, source_folder).pinned_cohort()
+    counts = cit.forward_citations_by_window(study.cohort, study.forward_lags, windows)
+    return window_sensitivity(study.sample, counts, study.config)
+
+
 # -- Figures ---------------------------------------------------------------------------------
 
 

@@ -77,6 +77,42 @@ class LitigationModel:
         rows = mdl.diagnostics_rows(self.fits, self.samples)
         return mdl.rows_to_frame(self.spark, rows, mdl.DIAGNOSTICS_SCHEMA)
 
+    def continent_terms(self) -> list[str]:
+        return [t for _, t in self.spec.columns if t.startswith("continent")]
+
+    @cached_property
+    def reduced_fits(self) -> dict[str, mdl.LogitFit]:
+        """The same samples fitted without the continent indicators."""
+        block = set(self.continent_terms())
+        reduced = mdl.LogitSpec(
+            label=self.spec.label, columns=tuple(c for c in self.spec.columns if c[1] not in block)
+        )
+        return mdl.fit_logits(self.tagged, reduced)
+
+    def continent_likelihood_ratio(self) -> DataFrame:
+        """Likelihood-ratio test of the continent indicators, per sample: the full fit
+        against the fit without them, on the same rows."""
+        rows = mdl.likelihood_ratio_rows(self.fits, self.reduced_fits, self.samples)
+        return mdl.rows_to_frame(self.spark, rows, mdl.LIKELIHOOD_RATIO_SCHEMA)
+
+    def separation(self) -> DataFrame:
+        """Per sample and term, the term's range among litigated and other patents and
+        whether the two ranges separate the outcome."""
+        order = F.create_map(*[
+            x for i, t in enumerate(self.spec.term_names) for x in (F.lit(t), F.lit(i))
+        ])
+        report = mdl.separation_report(self.tagged, self.spec)
+        return report.select(
+            "sample",
+            "term",
+            F.col("positive_min").alias("litigated_min"),
+            F.col("positive_max").alias("litigated_max"),
+            "other_min",
+            "other_max",
+            "status",
+        ).orderBy(F.array_position(F.array(*[F.lit(s) for s in self.samples]), F.col("sample")),
+                  order[F.col("term")])
+
     def odds_ratios(self) -> DataFrame:
         return self.coefficients().select(
             "sample",
@@ -137,3 +173,24 @@ class LitigationModel:
         return self.tagged.filter(F.col("sample") == sample).select(
             "pat_publn_id", F.col("litigated").cast("int"), mdl.fitted_probability(fit).alias("p_hat")
         )
+
+
+def window_sensitivity(sample: DataFrame, window_counts: DataFrame, config: StudyConfig = DEFAULT) -> DataFrame:
+    """The pooled litigation logit refitted with ``fwd_cit`` counted under each window.
+
+    ``window_counts`` holds ``pat_publn_id``, ``max_days`` and that window's ``fwd_cit`` for
+    every cohort patent. Each window's design rows are the study sample with ``fwd_cit``
+    replaced; all windows are fitted in the same Newton passes, one sample label per window.
+    """
+    design = feat.model_design_rows(sample.drop("fwd_cit").join(window_counts, "pat_publn_id"),
+                                    config, keep=("max_days",))
+    tagged = design.withColumn("sample", F.col("max_days").cast("string"))
+    fits = mdl.fit_logits(tagged, litigation_spec(config))
+    for s, f in fits.items():
+        if not f.converged or f.separated:
+            log.warning("logit with window %s: converged=%s separated=%s", s, f.converged, f.separated)
+    order = sorted(fits, key=int)
+    rows = mdl.coefficient_rows(fits, order)
+    return mdl.rows_to_frame(sample.sparkSession, rows, mdl.COEFFICIENT_SCHEMA).select(
+        F.col("sample").cast("int").alias("max_days"), "term", "estimate", "se", "z", "p", "n"
+    )

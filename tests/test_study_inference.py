@@ -164,3 +164,101 @@ def test_approx_quantiles_within_rank_error(spark, data_root, folder):
         assert lo <= hi, "value must occur in the data"
         assert lo - 0.01 * n <= target <= hi + 0.01 * n
     assert set(got["litigated"]) == set(values["litigated"])
+
+
+def _reduced_fits(df: pd.DataFrame):
+    fits = {}
+    for name, part in _samples(df).items():
+        cols = [c for c in FEATURES if part[c].nunique() > 1]
+        x = np.column_stack([np.ones(len(part))] + [part[c].to_numpy(float) for c in cols])
+        fits[name] = _newton(x, part["litigated"].to_numpy(float))
+    return fits
+
+
+def test_likelihood_ratio_matches_direct_fits(design, model):
+    _, df = design
+    full = _direct_fits(df)
+    reduced = _reduced_fits(df)
+    got = {r["sample"]: r for r in model.continent_likelihood_ratio().collect()}
+    assert set(got) == set(full)
+    compared = 0
+    for name, (terms, result, _) in full.items():
+        row = got[name]
+        if result is None or reduced[name] is None:
+            assert row["separated"], name
+            continue
+        g2 = 2.0 * (result[2] - reduced[name][2])
+        assert row["df"] == sum(t.startswith("continent") for t in terms)
+        assert row["g2"] == pytest.approx(g2, rel=1e-6, abs=1e-9)
+        assert 0.0 <= row["p"] <= 1.0
+        compared += 1
+    assert compared >= 1
+
+
+def _status(pos: pd.Series, other: pd.Series) -> str:
+    if pos.empty or other.empty:
+        return "one_outcome"
+    values = set(pos) | set(other)
+    if len(values) == 1:
+        return "constant"
+    if pos.max() < other.min() or other.max() < pos.min():
+        return "complete"
+    if pos.max() == other.min() or other.max() == pos.min():
+        return "quasi"
+    return "none"
+
+
+def test_separation_report_matches_direct_ranges(design, model):
+    _, df = design
+    got = model.separation().toPandas().set_index(["sample", "term"])
+    expected = 0
+    for name, part in _samples(df).items():
+        pos = part[part["litigated"] == 1]
+        other = part[part["litigated"] != 1]
+        for col in FEATURES + list(INDICATORS):
+            term = INDICATORS.get(col, col)
+            row = got.loc[(name, term)]
+            assert row["status"] == _status(pos[col].astype(float), other[col].astype(float)), (name, term)
+            if not pos.empty:
+                assert row["litigated_min"] == pos[col].min() and row["litigated_max"] == pos[col].max()
+            if not other.empty:
+                assert row["other_min"] == other[col].min() and row["other_max"] == other[col].max()
+            expected += 1
+    assert len(got) == expected
+
+
+def test_separation_report_flags_unbounded_single_terms(spark):
+    # Made-up design rows: x1 is never set on a positive row, x2 splits the outcome cleanly.
+    from claimlens.operators.models import LogitSpec, separation_report
+
+    rows = [("s", 1, 0.0, 5.0), ("s", 1, 0.0, 6.0), ("s", 0, 1.0, 1.0), ("s", 0, 0.0, 2.0),
+            ("t", 0, 3.0, 1.0), ("t", 0, 3.0, 1.0)]
+    design = spark.createDataFrame(rows, "sample string, y int, x1 double, x2 double")
+    spec = LogitSpec(label="y", columns=(("x1", "x1"), ("x2", "x2")))
+    got = {(r["sample"], r["term"]): r["status"] for r in separation_report(design, spec).collect()}
+    assert got == {("s", "x1"): "quasi", ("s", "x2"): "complete",
+                   ("t", "x1"): "one_outcome", ("t", "x2"): "one_outcome"}
+
+
+def test_window_fits_match_direct_newton(spark, design):
+    folder, df = design
+    windows = duck_connection(folder).execute(reference_sql()["forward_citations_by_window"]).df()
+    got = jobs.litigation_logit_by_window(spark, folder).toPandas()
+    assert sorted(got["max_days"].unique()) == sorted(DEFAULT.sensitivity_windows)
+    compared = 0
+    for days in DEFAULT.sensitivity_windows:
+        counts = windows[windows["max_days"] == days][["pat_publn_id", "fwd_cit"]]
+        part = df.drop(columns="fwd_cit").merge(counts, on="pat_publn_id", how="inner", validate="one_to_one")
+        assert len(part) == len(df)
+        cols = [c for c in FEATURES + list(INDICATORS) if part[c].nunique() > 1]
+        x = np.column_stack([np.ones(len(part))] + [part[c].to_numpy(float) for c in cols])
+        result = _newton(x, part["litigated"].to_numpy(float))
+        rows = got[got["max_days"] == days]
+        assert (rows["n"] == len(part)).all()
+        if result is None:
+            continue
+        assert list(rows["term"]) == [INTERCEPT] + [INDICATORS.get(c, c) for c in cols]
+        np.testing.assert_allclose(rows["estimate"], result[0], rtol=1e-6, atol=1e-8)
+        np.testing.assert_allclose(rows["se"], np.sqrt(np.diag(result[1])), rtol=1e-5)
+        compared += 1
+    assert compared >= 1
