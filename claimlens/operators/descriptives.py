@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlens.functions.expressions import days_since_epoch
@@ -182,3 +182,85 @@ def approx_quantiles(
         ]
     )
     return grouped.select(F.col(by).cast("int").alias(by), F.inline(rows))
+
+
+def exact_quantiles(
+    df: DataFrame,
+    value: str,
+    by: str,
+    probabilities: Sequence[float] = (0.25, 0.5, 0.75),
+    accuracy: int = 10_000,
+) -> DataFrame:
+    """Exact quantiles per group with linear interpolation between order statistics.
+
+    For n values sorted ascending and h = (n - 1) p, the p-quantile is x[floor(h)] +
+    (h - floor(h)) (x[floor(h) + 1] - x[floor(h)]) (0-based), the usual default of
+    statistical packages. No group is ever gathered whole:
+
+    1. ``percentile_approx`` (rank error at most n / ``accuracy``) gives per group and
+       probability a value band [lo, hi] sure to hold both needed order statistics; a group of
+       fewer than ``accuracy`` values takes its whole range;
+    2. one pass counts the values below the band and counts each distinct value in it;
+    3. a running sum over the band's distinct values (at most about 8 n / ``accuracy`` of
+       them) finds the two order statistics.
+
+    Returns ``by``, ``p`` and ``value``; null values are ignored.
+    """
+    probs = sorted({float(p) for p in probabilities})
+    delta = 3.0 / accuracy
+    v = F.col("_v")
+    values = df.select(F.col(by).alias("_g"), F.col(value).cast("double").alias("_v")).filter(v.isNotNull())
+    edges = [x for p in probs for x in (max(p - delta, 0.0), min(p + delta, 1.0))]
+    summary = values.groupBy("_g").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.percentile_approx(v, F.array(*[F.lit(e) for e in edges]), accuracy).alias("_e"),
+    )
+    wide = F.col("_n") >= accuracy
+    bands = summary.select(
+        "_g",
+        "_n",
+        F.inline(F.array(*[
+            F.struct(
+                F.lit(p).alias("_p"),
+                F.when(wide & F.lit(p - delta > 0.0), F.col("_e")[2 * i]).alias("_lo"),
+                F.when(wide & F.lit(p + delta < 1.0), F.col("_e")[2 * i + 1]).alias("_hi"),
+            )
+            for i, p in enumerate(probs)
+        ])),
+    )
+    h = (F.col("_n") - 1).cast("double") * F.col("_p")
+    bands = bands.select(
+        "*",
+        (F.floor(h) + 1).cast("long").alias("_r1"),
+        F.least(F.floor(h) + 2, F.col("_n")).cast("long").alias("_r2"),
+        (h - F.floor(h)).alias("_frac"),
+    )
+    lo, hi = F.col("_lo"), F.col("_hi")
+    zoned = values.join(bands.select("_g", "_p", "_lo", "_hi"), "_g").select(
+        "_g", "_p", "_v",
+        (lo.isNotNull() & (v < lo)).alias("_below"),
+        (hi.isNotNull() & (v > hi)).alias("_above"),
+    )
+    below = zoned.groupBy("_g", "_p").agg(F.count_if("_below").alias("_nb"))
+    band = zoned.filter(~F.col("_below") & ~F.col("_above")).groupBy("_g", "_p", "_v").agg(
+        F.count(F.lit(1)).alias("_c")
+    )
+    running = F.sum("_c").over(
+        Window.partitionBy("_g", "_p").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    ranked = (
+        band.join(below, ["_g", "_p"])
+        .join(bands.select("_g", "_p", "_r1", "_r2", "_frac"), ["_g", "_p"])
+        .withColumn("_end", F.col("_nb") + running)
+        .withColumn("_start", F.col("_end") - F.col("_c") + 1)
+    )
+
+    def at(rank: str) -> Column:
+        return F.min(F.when((F.col("_start") <= F.col(rank)) & (F.col(rank) <= F.col("_end")), v))
+
+    picked = ranked.groupBy("_g", "_p", "_frac").agg(at("_r1").alias("_x1"), at("_r2").alias("_x2"))
+    return picked.select(
+        F.col("_g").alias(by),
+        F.col("_p").alias("p"),
+        (F.col("_x1") + F.col("_frac") * (F.col("_x2") - F.col("_x1"))).alias("value"),
+    )

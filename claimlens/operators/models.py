@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimlens.functions.distributions import chi2_upper_tail, normal_two_sided_p
+from claimlens.operators.descriptives import exact_quantiles
 from claimlens.session import ensure_checkpoint_dir
 
 INTERCEPT = "(Intercept)"
@@ -286,14 +287,11 @@ def _attach_residual_summary(data: DataFrame, fits: dict[str, LogitFit], label:
     if not fits:
         return
     residuals = data.select(sample_col, deviance_residual(fits, label, sample_col).alias("r"))
-    summary = residuals.groupBy(sample_col).agg(
-        F.min("r").alias("mn"),
-        F.percentile("r", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"),
-        F.max("r").alias("mx"),
-    )
-    for row in summary.collect():
-        q = row["q"] or [None, None, None]
-        fits[row[sample_col]].residual_summary = (row["mn"], q[0], q[1], q[2], row["mx"])
+    quartiles = {(r[sample_col], r["p"]): r["value"] for r in exact_quantiles(residuals, "r", sample_col).collect()}
+    for row in residuals.groupBy(sample_col).agg(F.min("r").alias("mn"), F.max("r").alias("mx")).collect():
+        s = row[sample_col]
+        q = [quartiles.get((s, p)) for p in (0.25, 0.5, 0.75)]
+        fits[s].residual_summary = (row["mn"], q[0], q[1], q[2], row["mx"])
 
 
 def separation_report(design: DataFrame, spec: LogitSpec, sample_col: str = "sample") -> DataFrame:
