@@ -195,14 +195,16 @@ def exact_quantiles(
 
     For n values sorted ascending and h = (n - 1) p, the p-quantile is x[floor(h)] +
     (h - floor(h)) (x[floor(h) + 1] - x[floor(h)]) (0-based), the usual default of
-    statistical packages. No group is ever gathered whole:
+    statistical packages; p = 0 and p = 1 give the minimum and maximum. No group is ever
+    gathered whole:
 
     1. ``percentile_approx`` (rank error at most n / ``accuracy``) gives per group and
        probability a value band [lo, hi] sure to hold both needed order statistics; a group of
        fewer than ``accuracy`` values takes its whole range;
-    2. one pass counts the values below the band and counts each distinct value in it;
-    3. a running sum over the band's distinct values (at most about 8 n / ``accuracy`` of
-       them) finds the two order statistics.
+    2. one aggregation counts each distinct value in the band and, under a null key, the
+       values below it;
+    3. a running sum over those counts (at most about 8 n / ``accuracy`` distinct values per
+       band) gives each value's rank range, and the two order statistics are read off.
 
     Returns ``by``, ``p`` and ``value``; null values are ignored.
     """
@@ -230,35 +232,37 @@ def exact_quantiles(
     )
     h = (F.col("_n") - 1).cast("double") * F.col("_p")
     bands = bands.select(
-        "*",
+        "_g", "_p", "_lo", "_hi",
         (F.floor(h) + 1).cast("long").alias("_r1"),
         F.least(F.floor(h) + 2, F.col("_n")).cast("long").alias("_r2"),
         (h - F.floor(h)).alias("_frac"),
     )
     lo, hi = F.col("_lo"), F.col("_hi")
-    zoned = values.join(bands.select("_g", "_p", "_lo", "_hi"), "_g").select(
-        "_g", "_p", "_v",
-        (lo.isNotNull() & (v < lo)).alias("_below"),
-        (hi.isNotNull() & (v > hi)).alias("_above"),
-    )
-    below = zoned.groupBy("_g", "_p").agg(F.count_if("_below").alias("_nb"))
-    band = zoned.filter(~F.col("_below") & ~F.col("_above")).groupBy("_g", "_p", "_v").agg(
-        F.count(F.lit(1)).alias("_c")
+    keys = ["_g", "_p", "_r1", "_r2", "_frac"]
+    counts = (
+        values.join(bands, "_g")
+        .filter(hi.isNull() | (v <= hi))
+        .groupBy(*keys, F.when(lo.isNull() | (v >= lo), v).alias("_k"))
+        .agg(F.count(F.lit(1)).alias("_c"))
     )
+    # The null key (values below the band) sorts first, so the running sum is each band
+    # value's last rank.
     running = F.sum("_c").over(
-        Window.partitionBy("_g", "_p").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    ranked = (
-        band.join(below, ["_g", "_p"])
-        .join(bands.select("_g", "_p", "_r1", "_r2", "_frac"), ["_g", "_p"])
-        .withColumn("_end", F.col("_nb") + running)
-        .withColumn("_start", F.col("_end") - F.col("_c") + 1)
+        Window.partitionBy("_g", "_p")
+        .orderBy(F.asc_nulls_first("_k"))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    ranked = counts.select(*keys, "_k", "_c", running.alias("_end")).filter(F.col("_k").isNotNull())
+    start = F.col("_end") - F.col("_c") + 1
 
     def at(rank: str) -> Column:
-        return F.min(F.when((F.col("_start") <= F.col(rank)) & (F.col(rank) <= F.col("_end")), v))
+        return F.min(F.when((start <= F.col(rank)) & (F.col(rank) <= F.col("_end")), F.col("_k")))
 
-    picked = ranked.groupBy("_g", "_p", "_frac").agg(at("_r1").alias("_x1"), at("_r2").alias("_x2"))
+    hits = ranked.filter(
+        ((start <= F.col("_r1")) & (F.col("_r1") <= F.col("_end")))
+        | ((start <= F.col("_r2")) & (F.col("_r2") <= F.col("_end")))
+    )
+    picked = hits.groupBy("_g", "_p", "_frac").agg(at("_r1").alias("_x1"), at("_r2").alias("_x2"))
     return picked.select(
         F.col("_g").alias(by),
         F.col("_p").alias("p"),

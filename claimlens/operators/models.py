@@ -134,18 +134,19 @@ def _newton_statistics(
     parts = data.mapInPandas(
         lambda it: _partial_sums(it, label, columns, sample_col, betas), schema
     )
-    zeros = F.array_repeat(F.lit(0.0), m * m + m + 1)
-    summed = parts.groupBy(sample_col).agg(
-        F.aggregate(
-            F.collect_list("stats"), zeros, lambda acc, x: F.zip_with(acc, x, lambda a, b: a + b)
-        ).alias("stats"),
-        F.max("max_abs_eta").alias("max_abs_eta"),
-    )
-    out = {}
-    for row in summed.collect():
+    # One row per task and sample of (k+1)^2 + (k+1) + 2 partial sums: folding them on the
+    # driver, as a tree aggregate would, saves a shuffle stage in every Newton step.
+    acc: dict[str, np.ndarray] = {}
+    top: dict[str, float] = {}
+    for row in parts.collect():
+        s = row[sample_col]
         v = np.array(row["stats"])
-        out[row[sample_col]] = (v[: m * m].reshape(m, m), v[m * m: m * m + m], float(v[-1]), row["max_abs_eta"])
-    return out
+        acc[s] = acc[s] + v if s in acc else v
+        top[s] = max(top.get(s, 0.0), row["max_abs_eta"])
+    return {
+        s: (v[: m * m].reshape(m, m), v[m * m: m * m + m], float(v[-1]), top[s])
+        for s, v in acc.items()
+    }
 
 
 def _solve(h: np.ndarray, g: np.ndarray) -> tuple[np.ndarray, bool]:
@@ -219,6 +220,10 @@ def _fit_persisted(data, spec, sample_col, max_iter, step_tol) -> dict[str, Logi
         keep = [i for i in range(len(columns)) if r[f"mn{i}"] is not None and r[f"mn{i}"] != r[f"mx{i}"]]
         active[sample] = keep
         betas[sample] = np.zeros(len(keep) + 1)
+        n, pos = int(r["n"]), int(r["pos"] or 0)
+        if 0 < pos < n:
+            # Start from the intercept-only estimate, the log odds of the positive share.
+            betas[sample][0] = math.log(pos / (n - pos))
 
     state = {s: {"done": False, "converged": False, "separated": False, "iterations": 0,
                  "llh": -math.inf, "h": None} for s in profile}
@@ -287,11 +292,11 @@ def _attach_residual_summary(data: DataFrame, fits: dict[str, LogitFit], label:
     if not fits:
         return
     residuals = data.select(sample_col, deviance_residual(fits, label, sample_col).alias("r"))
-    quartiles = {(r[sample_col], r["p"]): r["value"] for r in exact_quantiles(residuals, "r", sample_col).collect()}
-    for row in residuals.groupBy(sample_col).agg(F.min("r").alias("mn"), F.max("r").alias("mx")).collect():
-        s = row[sample_col]
-        q = [quartiles.get((s, p)) for p in (0.25, 0.5, 0.75)]
-        fits[s].residual_summary = (row["mn"], q[0], q[1], q[2], row["mx"])
+    probs = (0.0, 0.25, 0.5, 0.75, 1.0)
+    found = {(r[sample_col], r["p"]): r["value"] for r in exact_quantiles(residuals, "r", sample_col, probs).collect()}
+    for s, fit in fits.items():
+        if (s, 0.0) in found:
+            fit.residual_summary = tuple(found[(s, p)] for p in probs)
 
 
 def separation_report(design: DataFrame, spec: LogitSpec, sample_col: str = "sample") -> DataFrame:
