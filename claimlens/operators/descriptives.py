@@ -135,6 +135,37 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return moments.select(F.inline(rows))
 
 
+def variance_inflation(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Variance inflation factor of each column: the diagonal of the inverse correlation matrix.
+
+    VIF_j = 1 / (1 - R2_j), where R2_j is from regressing column j on all the others; values
+    far above 1 warn that a model coefficient's standard error is inflated by collinearity.
+    The correlation moments come from one aggregation; only the k x k matrix reaches the
+    driver for the inversion. A constant column, or a singular matrix, gives null.
+    """
+    import numpy as np
+
+    columns = list(columns)
+    k = len(columns)
+    moments = df.agg(*_correlation_aggregates(columns))
+    cells = [_correlation_cell(i, j).alias(f"r{i}_{j}") for i in range(k) for j in range(k)]
+    row = moments.select(*cells).first()
+    r = np.array([[row[f"r{i}_{j}"] for j in range(k)] for i in range(k)], dtype=float)
+    vif: list[float | None] = [None] * k
+    if np.isfinite(r).all():
+        try:
+            inv = np.linalg.inv(r)
+            if np.linalg.cond(r) < 1e12:
+                vif = [float(inv[j, j]) for j in range(k)]
+        except np.linalg.LinAlgError:
+            pass
+    rows = [
+        (c, v, (1.0 - 1.0 / v) if v else None)
+        for c, v in zip(columns, vif)
+    ]
+    return df.sparkSession.createDataFrame(rows, "feature string, vif double, r_squared double")
+
+
 def correlation_lower_triangle(df: DataFrame, columns: Sequence[str], digits: int = 3) -> DataFrame:
     """Numbered table: row i holds r(i, j) rounded half to even for j <= i, null above."""
     moments = df.agg(*_correlation_aggregates(columns))

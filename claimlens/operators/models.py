@@ -342,6 +342,53 @@ def separation_report(design: DataFrame, spec: LogitSpec, sample_col: str = "sam
     return rows.withColumn("status", status)
 
 
+def average_marginal_effects(
+    design: DataFrame,
+    fits: dict[str, LogitFit],
+    sample_col: str = "sample",
+    discrete: Sequence[str] = (),
+) -> DataFrame:
+    """Average marginal effect of every term on the fitted probability, per sample.
+
+    For a continuous column x_j: mean of b_j p (1 - p). For a 0/1 indicator named in
+    ``discrete``: mean of p(x_j = 1) - p(x_j = 0), every row's other columns as they are. All
+    terms of all samples come from one grouped aggregation of built-in expressions.
+    """
+    def prob(eta: Column) -> Column:
+        return F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
+
+    terms = []
+    for fit in fits.values():
+        terms += [(t, c) for t, c in zip(fit.terms[1:], fit.columns[1:]) if (t, c) not in terms]
+    aggs = []
+    for i, (term, column) in enumerate(terms):
+        effect = None
+        for s, fit in fits.items():
+            if term not in fit.terms:
+                continue
+            b = float(fit.coefficient(term))
+            eta = linear_predictor(fit)
+            if column in discrete:
+                base = eta - F.lit(b) * F.col(column).cast("double")
+                value = prob(base + F.lit(b)) - prob(base)
+            else:
+                p = prob(eta)
+                value = F.lit(b) * p * (F.lit(1.0) - p)
+            cond = F.col(sample_col) == F.lit(s)
+            effect = F.when(cond, value) if effect is None else effect.when(cond, value)
+        aggs.append(F.avg(effect).alias(f"ame{i}"))
+    grouped = design.filter(F.col(sample_col).isin(list(fits))).groupBy(sample_col).agg(*aggs)
+    rows = F.array(*[
+        F.struct(
+            F.lit(term).alias("term"),
+            F.lit("discrete" if column in discrete else "derivative").alias("kind"),
+            F.col(f"ame{i}").alias("marginal_effect"),
+        )
+        for i, (term, column) in enumerate(terms)
+    ])
+    return grouped.select(sample_col, F.inline(rows)).filter(F.col("marginal_effect").isNotNull())
+
+
 def linear_predictor(fit: LogitFit) -> Column:
     """eta = intercept + coefficients times the fit's model columns."""
     eta = F.lit(float(fit.beta[0]))

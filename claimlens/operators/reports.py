@@ -50,3 +50,27 @@ def country_map_classes(
     return known.select(
         code, F.col("freq").cast("long"), lower.alias("class_lower"), upper.alias("class_upper")
     )
+
+
+def litigation_by_filing_year(
+    cohort: DataFrame, applications: DataFrame, sentinel=DEFAULT.sentinel_date
+) -> DataFrame:
+    """Cohort patents, litigated ones and the litigation rate per filing year.
+
+    The table behind the choice of the period cut: litigation concentrates in some filing
+    years, and recent patents have had little time to be litigated. A missing or sentinel
+    filing date gives a null year. One aggregation with map-side partial sums.
+    """
+    dated = cohort.select("appln_id", "litigated").join(
+        applications.select("appln_id", "appln_filing_date"), "appln_id", "left"
+    )
+    filed = F.col("appln_filing_date")
+    year = F.when(filed != F.lit(sentinel), F.year(filed)).cast("int")
+    return (
+        dated.groupBy(year.alias("filing_year"))
+        .agg(
+            F.count(F.lit(1)).cast("long").alias("patents"),
+            F.count_if(F.col("litigated") == 1).cast("long").alias("litigated"),
+        )
+        .withColumn("litigation_rate", F.col("litigated") / F.col("patents"))
+    )

@@ -559,6 +559,23 @@ def litigation_logit_by_window(
     return window_sensitivity(study.sample, counts, study.config)
 
 
+def logit_marginal_effects(spark: SparkSession, source_folder: str) -> DataFrame:
+    """Average marginal effect of each indicator on the litigation probability, per sample."""
+    return _model(spark, source_folder).marginal_effects()
+
+
+def feature_vif(spark: SparkSession, source_folder: str) -> DataFrame:
+    """Variance inflation factors of the eight model features over the study sample."""
+    study = _study(spark, source_folder)
+    return desc.variance_inflation(study.sample, study.config.features)
+
+
+def litigation_by_filing_year(spark: SparkSession, source_folder: str) -> DataFrame:
+    """Cohort patents, litigated ones and the litigation rate per filing year."""
+    study = _study(spark, source_folder)
+    return reports.litigation_by_filing_year(study.cohort, study.sources.applications, study.config.sentinel_date)
+
+
 # -- Figures ---------------------------------------------------------------------------------
 
 

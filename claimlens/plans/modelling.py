@@ -113,6 +113,19 @@ class LitigationModel:
         ).orderBy(F.array_position(F.array(*[F.lit(s) for s in self.samples]), F.col("sample")),
                   order[F.col("term")])
 
+    def marginal_effects(self) -> DataFrame:
+        """Average marginal effects on the litigation probability, per sample and term; the
+        continent indicators as discrete changes from 0 to 1."""
+        indicators = [c for c, t in self.spec.columns if t.startswith("continent")]
+        ames = mdl.average_marginal_effects(self.tagged, self.fits, discrete=indicators)
+        order = F.create_map(*[
+            x for i, t in enumerate(self.spec.term_names) for x in (F.lit(t), F.lit(i))
+        ])
+        return ames.orderBy(
+            F.array_position(F.array(*[F.lit(s) for s in self.samples]), F.col("sample")),
+            order[F.col("term")],
+        )
+
     def odds_ratios(self) -> DataFrame:
         return self.coefficients().select(
             "sample",

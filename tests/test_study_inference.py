@@ -262,3 +262,49 @@ def test_window_fits_match_direct_newton(spark, design):
         np.testing.assert_allclose(rows["se"], np.sqrt(np.diag(result[1])), rtol=1e-5)
         compared += 1
     assert compared >= 1
+
+
+def test_marginal_effects_match_direct_computation(design, model):
+    _, df = design
+    got = model.marginal_effects().toPandas().set_index(["sample", "term"])
+    parts = _samples(df)
+    compared = 0
+    for name, fit in model.fits.items():
+        part = parts[name]
+        x = np.column_stack([np.ones(len(part))] + [part[c].to_numpy(float) for c in fit.columns[1:]])
+        eta = x @ fit.beta
+        p = 1 / (1 + np.exp(-eta))
+        for j, (term, col) in enumerate(zip(fit.terms[1:], fit.columns[1:]), start=1):
+            b = fit.beta[j]
+            if col in INDICATORS:
+                base = eta - b * x[:, j]
+                want = np.mean(1 / (1 + np.exp(-(base + b))) - 1 / (1 + np.exp(-base)))
+                assert got.loc[(name, term), "kind"] == "discrete"
+            else:
+                want = np.mean(b * p * (1 - p))
+                assert got.loc[(name, term), "kind"] == "derivative"
+            assert got.loc[(name, term), "marginal_effect"] == pytest.approx(want, rel=1e-9, abs=1e-15)
+            compared += 1
+    assert len(got) == compared
+
+
+def test_vif_matches_inverse_correlation(spark, design):
+    folder, df = design
+    got = jobs.feature_vif(spark, folder).toPandas().set_index("feature")
+    assert list(got.index) == FEATURES
+    r = np.corrcoef(df[FEATURES].to_numpy(float), rowvar=False)
+    want = np.diag(np.linalg.inv(r))
+    np.testing.assert_allclose(got["vif"].to_numpy(float), want, rtol=1e-8)
+    np.testing.assert_allclose(got["r_squared"].to_numpy(float), 1 - 1 / want, rtol=1e-8, atol=1e-12)
+
+
+def test_vif_is_null_for_a_constant_column(spark):
+    # Made-up rows: c never varies, a and b are correlated but not collinear.
+    from claimlens.operators.descriptives import variance_inflation
+
+    rows = [(1.0, 2.0, 5.0), (2.0, 1.0, 5.0), (3.0, 5.0, 5.0), (4.0, 3.0, 5.0)]
+    df = spark.createDataFrame(rows, "a double, b double, c double")
+    assert [r["vif"] for r in variance_inflation(df, ["a", "b", "c"]).collect()] == [None, None, None]
+    two = {r["feature"]: r["vif"] for r in variance_inflation(df, ["a", "b"]).collect()}
+    r = np.corrcoef(np.array(rows)[:, :2], rowvar=False)[0, 1]
+    assert two["a"] == pytest.approx(1 / (1 - r * r)) and two["b"] == pytest.approx(1 / (1 - r * r))
