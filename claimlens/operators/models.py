@@ -181,27 +181,34 @@ def fit_logits(
     sample_col: str = "sample",
     max_iter: int = 50,
     step_tol: float = 1e-10,
+    pin: bool = True,
+    residuals: bool = True,
 ) -> dict[str, LogitFit]:
     """Fit one logit per value of ``sample_col`` over the design rows.
 
     ``design`` holds ``sample_col``, the 0/1 ``spec.label`` and the numeric model columns.
+    ``pin=False`` says that ``design`` is already read from a checkpoint or a written table.
+    ``residuals=False`` skips the deviance-residual summary, which ``attach_residual_summary``
+    can add later.
     """
     columns = spec.column_names
-    ensure_checkpoint_dir(design.sparkSession)
-    # A reliable checkpoint cuts the lineage, so every iteration plans a scan of the design
-    # rows instead of re-analysing the whole plan that produced them, and a lost executor
-    # re-reads the checkpoint instead of recomputing that plan.
-    data = (
-        design.select(
-            sample_col,
-            F.col(spec.label).cast("double").alias(spec.label),
-            *[F.col(c).cast("double").alias(c) for c in columns],
-        )
-        .checkpoint(eager=True)
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    data = design.select(
+        sample_col,
+        F.col(spec.label).cast("double").alias(spec.label),
+        *[F.col(c).cast("double").alias(c) for c in columns],
     )
+    if pin:
+        ensure_checkpoint_dir(design.sparkSession)
+        # A reliable checkpoint cuts the lineage, so every iteration plans a scan of the
+        # design rows instead of re-analysing the whole plan that produced them, and a lost
+        # executor re-reads the checkpoint instead of recomputing that plan.
+        data = data.checkpoint(eager=True)
+    data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return _fit_persisted(data, spec, sample_col, max_iter, step_tol)
+        fits = _fit_persisted(data, spec, sample_col, max_iter, step_tol)
+        if residuals:
+            attach_residual_summary(data, fits, spec.label, sample_col)
+        return fits
     finally:
         data.unpersist()
 
@@ -283,12 +290,14 @@ def _fit_persisted(data, spec, sample_col, max_iter, step_tol) -> dict[str, Logi
             separated=st["separated"] or pos == 0 or pos == n,
             dropped=[terms_all[i] for i in range(len(columns)) if i not in idx],
         )
-    _attach_residual_summary(data, fits, spec.label, sample_col)
     return fits
 
 
-def _attach_residual_summary(data: DataFrame, fits: dict[str, LogitFit], label: str, sample_col: str) -> None:
-    """Deviance-residual quartiles of every fit, from one more pass over the design rows."""
+def attach_residual_summary(
+    data: DataFrame, fits: dict[str, LogitFit], label: str, sample_col: str = "sample"
+) -> None:
+    """Deviance-residual quartiles of every fit, from a few passes over the design rows."""
+    fits = {s: f for s, f in fits.items() if not f.residual_summary}
     if not fits:
         return
     residuals = data.select(sample_col, deviance_residual(fits, label, sample_col).alias("r"))
@@ -389,6 +398,62 @@ def average_marginal_effects(
     return grouped.select(sample_col, F.inline(rows)).filter(F.col("marginal_effect").isNotNull())
 
 
+def hosmer_lemeshow_rows(
+    design: DataFrame, fits: dict[str, LogitFit], label: str, sample_col: str = "sample", groups: int = 10
+) -> list[dict]:
+    """Hosmer-Lemeshow goodness-of-fit test of each fit over ``groups`` risk groups.
+
+    Rows are grouped by the exact quantiles of their fitted probability: group k holds
+    q[k-1] < p <= q[k], the first group including its lower end. Per group, the observed
+    positives O, the expected positives E (sum of p) and the size n give
+    chi2 = sum (O - E)^2 / (E (1 - E / n)) on (non-empty groups - 2) degrees of freedom.
+    The cut points come from a distributed exact selection and the group sums from one
+    grouped aggregation; only a few numbers per group reach the driver.
+    """
+    if not fits:
+        return []
+    eta = None
+    for s, fit in fits.items():
+        cond = F.col(sample_col) == F.lit(s)
+        branch = linear_predictor(fit)
+        eta = F.when(cond, branch) if eta is None else eta.when(cond, branch)
+    scored = design.filter(F.col(sample_col).isin(list(fits))).select(
+        sample_col,
+        F.col(label).cast("double").alias("_y"),
+        (F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))).alias("_p"),
+    )
+    inner = [k / groups for k in range(1, groups)]
+    cuts: dict[str, dict[float, float]] = {}
+    for r in exact_quantiles(scored, "_p", sample_col, inner).collect():
+        cuts.setdefault(r[sample_col], {})[r["p"]] = r["value"]
+    group = None
+    for s, by_p in cuts.items():
+        rank = F.lit(1)
+        for q in inner:
+            rank = rank + F.when(F.col("_p") > F.lit(by_p[q]), 1).otherwise(0)
+        cond = F.col(sample_col) == F.lit(s)
+        group = F.when(cond, rank) if group is None else group.when(cond, rank)
+    sums = scored.groupBy(sample_col, group.alias("_k")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("_y").alias("o"), F.sum("_p").alias("e")
+    )
+    per_sample: dict[str, list] = {}
+    for r in sums.collect():
+        per_sample.setdefault(r[sample_col], []).append((r["n"], r["o"], r["e"]))
+    rows = []
+    for s in fits:
+        cells = per_sample.get(s, [])
+        chi2 = 0.0
+        for n, o, e in cells:
+            denom = e * (1.0 - e / n)
+            chi2 += (o - e) ** 2 / denom if denom > 0 else 0.0
+        df = len(cells) - 2
+        rows.append({
+            "sample": s, "groups": len(cells), "chi2": chi2, "df": df,
+            "p": chi2_upper_tail(chi2, df) if df > 0 else float("nan"),
+        })
+    return rows
+
+
 def linear_predictor(fit: LogitFit) -> Column:
     """eta = intercept + coefficients times the fit's model columns."""
     eta = F.lit(float(fit.beta[0]))
@@ -620,6 +685,14 @@ LIKELIHOOD_RATIO_SCHEMA = T.StructType([
     T.StructField("separated", T.BooleanType()),
 ])
 
+GOODNESS_OF_FIT_SCHEMA = T.StructType([
+    T.StructField("sample", T.StringType()),
+    T.StructField("groups", T.IntegerType()),
+    T.StructField("chi2", T.DoubleType()),
+    T.StructField("df", T.IntegerType()),
+    T.StructField("p", T.DoubleType()),
+])
+
 DIAGNOSTICS_SCHEMA = T.StructType([
     T.StructField("sample", T.StringType()),
     T.StructField("n", T.LongType()),

@@ -564,6 +564,11 @@ def logit_marginal_effects(spark: SparkSession, source_folder: str) -> DataFrame
     return _model(spark, source_folder).marginal_effects()
 
 
+def logit_goodness_of_fit(spark: SparkSession, source_folder: str) -> DataFrame:
+    """Hosmer-Lemeshow test of each fitted logit over deciles of the fitted probability."""
+    return _model(spark, source_folder).goodness_of_fit()
+
+
 def feature_vif(spark: SparkSession, source_folder: str) -> DataFrame:
     """Variance inflation factors of the eight model features over the study sample."""
     study = _study(spark, source_folder)

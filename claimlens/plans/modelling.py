@@ -12,6 +12,7 @@ from claimlens.config import DEFAULT, StudyConfig
 from claimlens.functions.expressions import significance_stars
 from claimlens.operators import features as feat
 from claimlens.operators import models as mdl
+from claimlens.session import ensure_checkpoint_dir
 
 SAMPLES = ("before", "after", "pooled")
 
@@ -41,9 +42,17 @@ class LitigationModel:
     def spark(self):
         return self.tagged.sparkSession
 
+    @cached_property
+    def design(self) -> DataFrame:
+        """The tagged design rows, written once to the checkpoint folder. Every Newton pass,
+        refit and table derived from the fits reads them instead of re-running the study
+        plan, and a lost executor re-reads them instead of recomputing that plan."""
+        ensure_checkpoint_dir(self.spark)
+        return self.tagged.checkpoint(eager=True)
+
     @cached_property
     def fits(self) -> dict[str, mdl.LogitFit]:
-        fits = mdl.fit_logits(self.tagged, self.spec)
+        fits = mdl.fit_logits(self.design, self.spec, pin=False, residuals=False)
         for s, f in fits.items():
             if not f.converged or f.separated:
                 log.warning(
@@ -69,7 +78,11 @@ class LitigationModel:
         rows = mdl.pseudo_r2_rows(self.fits, self.samples)
         return mdl.rows_to_frame(self.spark, rows, mdl.PSEUDO_R2_SCHEMA)
 
-    def fit_statistics(self) -> DataFrame:
+    def fit_statistics(self, residuals: bool = True) -> DataFrame:
+        """Deviances, degrees of freedom, AIC and, unless ``residuals`` is false, the
+        deviance-residual quartiles of each fit."""
+        if residuals:
+            mdl.attach_residual_summary(self.design, self.fits, self.spec.label)
         rows = mdl.fit_statistics_rows(self.fits, self.samples)
         return mdl.rows_to_frame(self.spark, rows, mdl.FIT_STATISTICS_SCHEMA)
 
@@ -87,7 +100,7 @@ class LitigationModel:
         reduced = mdl.LogitSpec(
             label=self.spec.label, columns=tuple(c for c in self.spec.columns if c[1] not in block)
         )
-        return mdl.fit_logits(self.tagged, reduced)
+        return mdl.fit_logits(self.design, reduced, pin=False, residuals=False)
 
     def continent_likelihood_ratio(self) -> DataFrame:
         """Likelihood-ratio test of the continent indicators, per sample: the full fit
@@ -117,7 +130,7 @@ class LitigationModel:
         """Average marginal effects on the litigation probability, per sample and term; the
         continent indicators as discrete changes from 0 to 1."""
         indicators = [c for c, t in self.spec.columns if t.startswith("continent")]
-        ames = mdl.average_marginal_effects(self.tagged, self.fits, discrete=indicators)
+        ames = mdl.average_marginal_effects(self.design, self.fits, discrete=indicators)
         order = F.create_map(*[
             x for i, t in enumerate(self.spec.term_names) for x in (F.lit(t), F.lit(i))
         ])
@@ -126,6 +139,13 @@ class LitigationModel:
             order[F.col("term")],
         )
 
+    def goodness_of_fit(self, groups: int = 10) -> DataFrame:
+        """Hosmer-Lemeshow test per sample over risk deciles of the fitted probability."""
+        rows = mdl.hosmer_lemeshow_rows(self.design, self.fits, self.spec.label, groups=groups)
+        order = {s: i for i, s in enumerate(self.samples)}
+        rows.sort(key=lambda r: order.get(r["sample"], len(order)))
+        return mdl.rows_to_frame(self.spark, rows, mdl.GOODNESS_OF_FIT_SCHEMA)
+
     def odds_ratios(self) -> DataFrame:
         return self.coefficients().select(
             "sample",
@@ -152,7 +172,7 @@ class LitigationModel:
             "se",
             significance_stars("p").alias("stars"),
         )
-        stats = self.fit_statistics().join(self.pseudo_r2().select("sample", "llh"), "sample")
+        stats = self.fit_statistics(residuals=False).join(self.pseudo_r2().select("sample", "llh"), "sample")
         extra = [("N", F.col("n").cast("double")), ("Log Likelihood", F.col("llh")), ("AIC", F.col("aic"))]
         summary = None
         for label, expr in extra:
@@ -183,7 +203,7 @@ class LitigationModel:
 
     def risk_scores(self, sample: str = "pooled") -> DataFrame:
         fit = self.fits[sample]
-        return self.tagged.filter(F.col("sample") == sample).select(
+        return self.design.filter(F.col("sample") == sample).select(
             "pat_publn_id", F.col("litigated").cast("int"), mdl.fitted_probability(fit).alias("p_hat")
         )
 
@@ -198,7 +218,7 @@ def window_sensitivity(sample: DataFrame, window_counts: DataFrame, config: Stud
     design = feat.model_design_rows(sample.drop("fwd_cit").join(window_counts, "pat_publn_id"),
                                     config, keep=("max_days",))
     tagged = design.withColumn("sample", F.col("max_days").cast("string"))
-    fits = mdl.fit_logits(tagged, litigation_spec(config))
+    fits = mdl.fit_logits(tagged, litigation_spec(config), residuals=False)
     for s, f in fits.items():
         if not f.converged or f.separated:
             log.warning("logit with window %s: converged=%s separated=%s", s, f.converged, f.separated)

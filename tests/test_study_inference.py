@@ -308,3 +308,31 @@ def test_vif_is_null_for_a_constant_column(spark):
     two = {r["feature"]: r["vif"] for r in variance_inflation(df, ["a", "b"]).collect()}
     r = np.corrcoef(np.array(rows)[:, :2], rowvar=False)[0, 1]
     assert two["a"] == pytest.approx(1 / (1 - r * r)) and two["b"] == pytest.approx(1 / (1 - r * r))
+
+
+def _hosmer_lemeshow(p: np.ndarray, y: np.ndarray, groups: int = 10):
+    cuts = np.quantile(p, [k / groups for k in range(1, groups)])
+    group = 1 + (p[:, None] > cuts[None, :]).sum(axis=1)
+    chi2, used = 0.0, 0
+    for k in np.unique(group):
+        sel = group == k
+        n, o, e = sel.sum(), y[sel].sum(), p[sel].sum()
+        chi2 += (o - e) ** 2 / (e * (1 - e / n))
+        used += 1
+    return chi2, used
+
+
+def test_goodness_of_fit_matches_direct_computation(design, model):
+    _, df = design
+    got = {r["sample"]: r for r in model.goodness_of_fit().collect()}
+    parts = _samples(df)
+    assert set(got) == set(model.fits)
+    for name, fit in model.fits.items():
+        part = parts[name]
+        x = np.column_stack([np.ones(len(part))] + [part[c].to_numpy(float) for c in fit.columns[1:]])
+        p = 1 / (1 + np.exp(-(x @ fit.beta)))
+        chi2, used = _hosmer_lemeshow(p, part["litigated"].to_numpy(float))
+        assert got[name]["groups"] == used
+        assert got[name]["df"] == used - 2
+        assert got[name]["chi2"] == pytest.approx(chi2, rel=1e-7, abs=1e-10)
+        assert 0.0 <= got[name]["p"] <= 1.0
