@@ -366,27 +366,37 @@ def average_marginal_effects(
     def prob(eta: Column) -> Column:
         return F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
 
+    def per_sample(values: dict[str, float]) -> Column | None:
+        out = None
+        for s, v in values.items():
+            cond = F.col(sample_col) == F.lit(s)
+            out = F.when(cond, F.lit(v)) if out is None else out.when(cond, F.lit(v))
+        return out
+
     terms = []
     for fit in fits.values():
         terms += [(t, c) for t, c in zip(fit.terms[1:], fit.columns[1:]) if (t, c) not in terms]
+    eta = None
+    for s, fit in fits.items():
+        cond = F.col(sample_col) == F.lit(s)
+        eta = F.when(cond, linear_predictor(fit)) if eta is None else eta.when(cond, linear_predictor(fit))
+    # The linear predictor and fitted probability are computed once per row; each term's
+    # effect then needs only its own coefficient, chosen by the row's sample.
+    scored = design.filter(F.col(sample_col).isin(list(fits))).select(
+        sample_col,
+        *dict.fromkeys(c for _, c in terms),
+        eta.alias("_eta"),
+    ).withColumn("_p", prob(F.col("_eta")))
     aggs = []
     for i, (term, column) in enumerate(terms):
-        effect = None
-        for s, fit in fits.items():
-            if term not in fit.terms:
-                continue
-            b = float(fit.coefficient(term))
-            eta = linear_predictor(fit)
-            if column in discrete:
-                base = eta - F.lit(b) * F.col(column).cast("double")
-                value = prob(base + F.lit(b)) - prob(base)
-            else:
-                p = prob(eta)
-                value = F.lit(b) * p * (F.lit(1.0) - p)
-            cond = F.col(sample_col) == F.lit(s)
-            effect = F.when(cond, value) if effect is None else effect.when(cond, value)
-        aggs.append(F.avg(effect).alias(f"ame{i}"))
-    grouped = design.filter(F.col(sample_col).isin(list(fits))).groupBy(sample_col).agg(*aggs)
+        b = per_sample({s: float(f.coefficient(term)) for s, f in fits.items() if term in f.terms})
+        if column in discrete:
+            base = F.col("_eta") - b * F.col(column).cast("double")
+            value = prob(base + b) - prob(base)
+        else:
+            value = b * F.col("_p") * (F.lit(1.0) - F.col("_p"))
+        aggs.append(F.avg(value).alias(f"ame{i}"))
+    grouped = scored.groupBy(sample_col).agg(*aggs)
     rows = F.array(*[
         F.struct(
             F.lit(term).alias("term"),
