@@ -569,6 +569,12 @@ def logit_goodness_of_fit(spark: SparkSession, source_folder: str) -> DataFrame:
     return _model(spark, source_folder).goodness_of_fit()
 
 
+def period_stability_test(spark: SparkSession, source_folder: str) -> DataFrame:
+    """Do the value indicators relate to litigation the same way before and after the cut?
+    Likelihood-ratio test of the separate period fits against one combined fit."""
+    return _model(spark, source_folder, ("before", "after")).period_stability()
+
+
 def feature_vif(spark: SparkSession, source_folder: str) -> DataFrame:
     """Variance inflation factors of the eight model features over the study sample."""
     study = _study(spark, source_folder)

@@ -7,8 +7,10 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from claimlens.config import DEFAULT, StudyConfig
+from claimlens.functions.distributions import chi2_upper_tail
 from claimlens.functions.expressions import significance_stars
 from claimlens.operators import features as feat
 from claimlens.operators import models as mdl
@@ -16,6 +18,16 @@ from claimlens.session import ensure_checkpoint_dir
 
 SAMPLES = ("before", "after", "pooled")
 
+STABILITY_SCHEMA = T.StructType([
+    T.StructField("llh_before", T.DoubleType()),
+    T.StructField("llh_after", T.DoubleType()),
+    T.StructField("llh_combined", T.DoubleType()),
+    T.StructField("g2", T.DoubleType()),
+    T.StructField("df", T.IntegerType()),
+    T.StructField("p", T.DoubleType()),
+    T.StructField("separated", T.BooleanType()),
+])
+
 log = logging.getLogger(__name__)
 
 
@@ -108,6 +120,29 @@ class LitigationModel:
         rows = mdl.likelihood_ratio_rows(self.fits, self.reduced_fits, self.samples)
         return mdl.rows_to_frame(self.spark, rows, mdl.LIKELIHOOD_RATIO_SCHEMA)
 
+    def period_stability(self) -> DataFrame:
+        """Likelihood-ratio test that the before and after periods share one set of
+        coefficients: their separate fits against one fit over their rows combined (patents
+        filed on the cut date belong to neither and are left out)."""
+        periods = ("before", "after")
+        combined = self.design.filter(F.col("sample").isin(list(periods))).withColumn(
+            "sample", F.lit("combined")
+        )
+        joint = mdl.fit_logits(combined, self.spec, pin=False, residuals=False)
+        split = {p: self.fits[p] for p in periods if p in self.fits}
+        rows = []
+        if "combined" in joint and len(split) == len(periods):
+            j = joint["combined"]
+            df = sum(f.k for f in split.values()) - j.k
+            g2 = 2.0 * (sum(f.llh for f in split.values()) - j.llh)
+            rows.append({
+                "llh_before": split["before"].llh, "llh_after": split["after"].llh,
+                "llh_combined": j.llh, "g2": g2, "df": df,
+                "p": chi2_upper_tail(g2, df) if df > 0 else float("nan"),
+                "separated": bool(j.separated or any(f.separated for f in split.values())),
+            })
+        return mdl.rows_to_frame(self.spark, rows, STABILITY_SCHEMA)
+
     def separation(self) -> DataFrame:
         """Per sample and term, the term's range among litigated and other patents and
         whether the two ranges separate the outcome."""
