@@ -79,3 +79,28 @@ def publication_people(person_links: DataFrame, persons: DataFrame, pat_publn_id
     return links.join(
         persons.select("person_id", "person_name", "person_ctry_code"), "person_id", "inner"
     ).select("person_id", "applt_seq_nr", "invt_seq_nr", "person_name", "person_ctry_code")
+
+
+def applicant_sector_litigation(cohort: DataFrame, links: DataFrame, persons: DataFrame) -> DataFrame:
+    """Cohort patents, litigated ones and the litigation rate per applicant sector.
+
+    A patent counts once in every sector among its applicants (companies, individuals,
+    universities, ...); a patent without a resolvable applicant counts under a null sector.
+    The (publication, sector) pairs are deduplicated map-side before the cohort's flags are
+    attached, so a large applicant linked from many patents adds one pair per patent.
+    """
+    applicants = links.filter(F.col("applt_seq_nr") != 0).select("pat_publn_id", "person_id")
+    sectors = (
+        applicants.join(persons.select("person_id", "psn_sector"), "person_id", "inner")
+        .select("pat_publn_id", "psn_sector")
+        .distinct()
+    )
+    flagged = cohort.select("pat_publn_id", "litigated").join(sectors, "pat_publn_id", "left")
+    return (
+        flagged.groupBy("psn_sector")
+        .agg(
+            F.count(F.lit(1)).cast("long").alias("patents"),
+            F.count_if(F.col("litigated") == 1).cast("long").alias("litigated"),
+        )
+        .withColumn("litigation_rate", F.col("litigated") / F.col("patents"))
+    )

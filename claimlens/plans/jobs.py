@@ -575,6 +575,12 @@ def period_stability_test(spark: SparkSession, source_folder: str) -> DataFrame:
     return _model(spark, source_folder, ("before", "after")).period_stability()
 
 
+def applicant_sector_litigation(spark: SparkSession, source_folder: str) -> DataFrame:
+    """Litigation rate of cohort patents per applicant sector (company, individual, ...)."""
+    study = _study(spark, source_folder)
+    return parties.applicant_sector_litigation(study.cohort, study.person_links, study.sources.persons)
+
+
 def feature_vif(spark: SparkSession, source_folder: str) -> DataFrame:
     """Variance inflation factors of the eight model features over the study sample."""
     study = _study(spark, source_folder)
