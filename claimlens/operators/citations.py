@@ -34,6 +34,47 @@ def forward_citation_edges(citations: DataFrame, cohort: DataFrame) -> DataFrame
     )
 
 
+# Largest cohort whose ids are broadcast for the one-pass split of the citation table: about
+# 50 MB as a hashed relation on every executor.
+COHORT_BROADCAST_MAX_ROWS = 2_000_000
+
+
+def cohort_citation_edges(citations: DataFrame, cohort: DataFrame) -> tuple[DataFrame, DataFrame] | None:
+    """Backward and forward edges of the cohort from one pass over the citation table.
+
+    The citation table is the largest source; selecting the two directions separately scans it
+    twice. When the cohort's ids are proven to fit the broadcast bound, each citation row is
+    looked up in them twice (citing and cited id) with broadcast hash joins, rows touching the
+    cohort either way are kept, written once to the checkpoint folder and split. Returns None
+    beyond the bound, where the two semi-joins of ``backward_citation_edges`` and
+    ``forward_citation_edges`` remain the plan. The rows equal theirs: repeats and literature
+    rows kept backward, cited id 0 never forward.
+    """
+    from claimlens.operators.lookups import within_bound
+
+    ids = cohort.select("pat_publn_id").distinct()
+    if not within_bound(ids, COHORT_BROADCAST_MAX_ROWS):
+        return None
+    made = F.broadcast(ids.select("pat_publn_id", F.lit(True).alias("_made")))
+    received = F.broadcast(
+        ids.select(F.col("pat_publn_id").alias("cited_pat_publn_id"), F.lit(True).alias("_received"))
+    )
+    touching = (
+        citations.join(made, "pat_publn_id", "left")
+        .join(received, "cited_pat_publn_id", "left")
+        .select(
+            *citations.columns,
+            F.col("_made").isNotNull().alias("_made"),
+            (F.col("_received").isNotNull() & (F.col("cited_pat_publn_id") != 0)).alias("_received"),
+        )
+        .filter(F.col("_made") | F.col("_received"))
+        .checkpoint(eager=True)
+    )
+    backward = touching.filter(F.col("_made")).select(citations.columns)
+    forward = touching.filter(F.col("_received")).select(citations.columns)
+    return backward, forward
+
+
 def dated_citations(
     edges: DataFrame,
     publications: DataFrame,

@@ -25,5 +25,9 @@ def bounded_broadcast(
     the plan that derives ``df``.
     """
     probe = df if bounded_by is None else bounded_by
-    within = probe.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if within else df
+    return F.broadcast(df) if within_bound(probe, max_rows) else df
+
+
+def within_bound(df: DataFrame, max_rows: int) -> bool:
+    """Whether ``df`` holds at most ``max_rows`` rows, reading at most one row past the bound."""
+    return df.limit(max_rows + 1).count() <= max_rows

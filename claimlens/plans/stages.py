@@ -40,6 +40,10 @@ EXTRACT_WAVES = (
 )
 
 
+# Intermediates that one pass over the citation table yields together.
+_BOTH_DIRECTIONS = {"backward_edges", "forward_edges"}
+
+
 def _report_duplicate_grants(duplicates: DataFrame) -> None:
     n = duplicates.count()
     if n:
@@ -55,6 +59,8 @@ def extract_stage(study: Study, folder: str) -> Study:
     written: dict[str, DataFrame] = {}
     current = study
     for wave in EXTRACT_WAVES:
+        if _BOTH_DIRECTIONS <= {attr for _, attr in wave}:
+            current = current.shared_citation_pass()
         jobs = {attr: (getattr(current, attr), f"{folder}/{table}") for table, attr in wave}
         written.update(write_tables(jobs))
         current = study.with_tables(**written)
@@ -105,13 +111,16 @@ def resumable_build(study: Study, run_folder: str, stop_after: str | None = None
     written: dict[str, DataFrame] = {}
     current = study
     for wave in EXTRACT_WAVES + ((("analysis", "analysis"),),):
-        pending = {}
+        missing = []
         for table, attr in wave:
             attempt = completed_attempt(spark, f"{run_folder}/{table}")
             if attempt is not None:
                 written[attr] = spark.read.parquet(attempt)
             else:
-                pending[attr] = (getattr(current, attr), f"{run_folder}/{table}")
+                missing.append((table, attr))
+        if _BOTH_DIRECTIONS <= {attr for _, attr in missing}:
+            current = current.shared_citation_pass()
+        pending = {attr: (getattr(current, attr), f"{run_folder}/{table}") for table, attr in missing}
         written.update(write_tables(pending, writer=write_stage))
         current = study.with_tables(**written)
         for table, attr in wave:

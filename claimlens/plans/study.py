@@ -187,7 +187,7 @@ class Study:
 
     @cached_property
     def analysis(self) -> DataFrame:
-        study = self.pinned_cohort()
+        study = self.pinned_cohort().shared_citation_pass()
         return feat.assemble_features(
             study.cohort,
             study.sources.applications,
@@ -222,6 +222,19 @@ class Study:
         ensure_checkpoint_dir(self.spark)
         return self.with_tables(cohort=self.cohort.checkpoint(eager=True))
 
+    def shared_citation_pass(self) -> "Study":
+        """This study with both directions of citation edges taken from one pass over the
+        citation table, when the cohort fits the broadcast bound; as it is otherwise, or when
+        either direction was given."""
+        if {"backward_edges", "forward_edges"} & self._given:
+            return self
+        ensure_checkpoint_dir(self.spark)
+        edges = cit.cohort_citation_edges(self.sources.citations, self.cohort)
+        if edges is None:
+            return self
+        backward, forward = edges
+        return self.with_tables(backward_edges=backward, forward_edges=forward)
+
     def with_tables(self, **frames: DataFrame) -> "Study":
         """A study in which the named intermediates are given, for example read back from
         written stages; everything downstream of them is derived from the given tables."""

@@ -112,3 +112,19 @@ def test_counts_are_exact_when_one_key_holds_a_third_of_the_rows(spark):
     direct = pdf[pdf["lag_days"] < 1830].groupby("cited_pat_publn_id").size().to_dict()
     assert counts == direct
     assert counts[7] == int(((pdf["cited_pat_publn_id"] == 7) & (pdf["lag_days"] < 1830)).sum())
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_one_pass_citation_split_equals_two_semi_joins(spark, data_root, folder):
+    study = Study.from_folder(spark, f"{data_root}/{folder}")
+    backward, forward = cit.cohort_citation_edges(study.sources.citations, study.cohort)
+    assert backward.columns == study.backward_edges.columns
+    assert normalized(backward.collect()) == normalized(study.backward_edges.collect())
+    assert normalized(forward.collect()) == normalized(study.forward_edges.collect())
+
+
+def test_one_pass_citation_split_declines_beyond_the_bound(spark, sf001, monkeypatch):
+    monkeypatch.setattr(cit, "COHORT_BROADCAST_MAX_ROWS", 1)
+    study = Study.from_folder(spark, sf001)
+    assert cit.cohort_citation_edges(study.sources.citations, study.cohort) is None
+    assert study.shared_citation_pass() is study
