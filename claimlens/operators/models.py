@@ -8,8 +8,9 @@ Newton step is a small linear solve. The covariance is (X'WX)^-1 at the final es
 standard errors, Wald tests and the coefficient covariance agree exactly.
 
 A column that is constant within a sample cannot be estimated next to the intercept and is
-left out of that sample's fit. A fit whose likelihood stops improving while its coefficients
-keep moving is reported as separated.
+left out of that sample's fit. A Newton step that lowers the likelihood is halved until it
+does not, so a fit never walks away from its best point. A fit whose likelihood stops
+improving while its coefficients keep moving is reported as separated.
 """
 
 from __future__ import annotations
@@ -30,6 +31,9 @@ from claimlens.session import ensure_checkpoint_dir
 
 INTERCEPT = "(Intercept)"
 
+# Most times a Newton step is halved when it lowers the log-likelihood.
+MAX_HALVINGS = 30
+
 
 @dataclass
 class LogitFit:
@@ -233,8 +237,8 @@ def _fit_persisted(data, spec, sample_col, max_iter, step_tol) -> dict[str, Logi
             betas[sample][0] = math.log(pos / (n - pos))
 
     state = {s: {"done": False, "converged": False, "separated": False, "iterations": 0,
-                 "llh": -math.inf, "h": None} for s in profile}
-    for _ in range(max_iter + 1):
+                 "llh": -math.inf, "h": None, "halvings": 0} for s in profile}
+    for _ in range((max_iter + 1) * (MAX_HALVINGS + 1)):
         open_samples = [s for s in profile if not state[s]["done"]]
         if not open_samples:
             break
@@ -248,6 +252,20 @@ def _fit_persisted(data, spec, sample_col, max_iter, step_tol) -> dict[str, Logi
         stats = _newton_statistics(data, sample_col, spec.label, columns, full_betas)
         for s, (h_full, g_full, llh, max_abs_eta) in stats.items():
             st = state[s]
+            if st["h"] is not None and not llh >= st["llh"] - 1e-9 * (abs(st["llh"]) + 1.0):
+                if st["halvings"] < MAX_HALVINGS:
+                    # The last Newton step lowered the likelihood: try half of it instead.
+                    st["step"] = st["step"] / 2.0
+                    betas[s] = st["accepted"] + st["step"]
+                    st["halvings"] += 1
+                    continue
+                # No shorter step improves on the accepted point, which is kept with its
+                # statistics: the likelihood has no interior maximum in reach.
+                betas[s] = st["accepted"]
+                st.update(done=True, converged=False, separated=True)
+                continue
+            st["halvings"] = 0
+            st["accepted"] = betas[s].copy()
             idx = [0] + [i + 1 for i in active[s]]
             h = h_full[np.ix_(idx, idx)]
             g = g_full[idx]
@@ -266,6 +284,7 @@ def _fit_persisted(data, spec, sample_col, max_iter, step_tol) -> dict[str, Logi
             if st["iterations"] >= max_iter:
                 st.update(done=True, converged=False, separated=(max_abs_eta or 0) > 15)
                 continue
+            st["step"] = step
             betas[s] = betas[s] + step
             st["iterations"] += 1
 
@@ -556,8 +575,8 @@ def pseudo_r2_rows(fits: dict[str, LogitFit], order: Sequence[str]) -> list[dict
         f = fits[s]
         g2 = 2.0 * (f.llh - f.llh_null)
         mcfadden = 1.0 - f.llh / f.llh_null if f.llh_null else float("nan")
-        r2ml = 1.0 - math.exp(-g2 / f.n)
-        denom = 1.0 - math.exp(2.0 * f.llh_null / f.n)
+        r2ml = 1.0 - _safe_exp(-g2 / f.n)
+        denom = 1.0 - _safe_exp(2.0 * f.llh_null / f.n)
         r2cu = r2ml / denom if denom else float("nan")
         rows.append({"sample": s, "llh": f.llh, "llh_null": f.llh_null, "g2": g2,
                      "mcfadden": mcfadden, "r2ml": r2ml, "r2cu": r2cu})

@@ -152,3 +152,17 @@ def test_normal_tail():
     assert normal_two_sided_p(1.959963984540054) == pytest.approx(0.05)
     assert normal_two_sided_p(0.0) == pytest.approx(1.0)
     assert math.isnan(normal_two_sided_p(float("nan")))
+
+
+def test_step_halving_keeps_a_separated_fit_above_the_null_likelihood(spark):
+    # Made-up rows: one positive among 90, with covariates far from the others, the case where
+    # full Newton steps overshoot and the likelihood runs off.
+    rng = np.random.default_rng(11)
+    rows = [("s", 0, float(rng.normal(0, 1)), float(rng.poisson(3))) for _ in range(89)]
+    rows.append(("s", 1, 6.0, 40.0))
+    df = spark.createDataFrame(rows, "sample string, y int, a double, b double")
+    spec = mdl.LogitSpec("y", (("a", "a"), ("b", "b")))
+    fit = mdl.fit_logits(df, spec)["s"]
+    assert fit.separated and not fit.converged
+    assert np.isfinite(fit.llh) and np.isfinite(fit.beta).all()
+    assert fit.llh >= fit.llh_null - 1e-9
