@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 import pandas as pd
 import pytest
@@ -128,3 +129,33 @@ def test_one_pass_citation_split_declines_beyond_the_bound(spark, sf001, monkeyp
     study = Study.from_folder(spark, sf001)
     assert cit.cohort_citation_edges(study.sources.citations, study.cohort) is None
     assert study.shared_citation_pass() is study
+
+
+def test_lag_histogram_bins_whole_years_including_negative_lags(spark):
+    # Made-up lags: negative ones, a bin edge and a cited sentinel date far in the past.
+    lags = [(1, 10, 0), (2, 10, 364), (3, 10, 366), (4, 11, -1), (5, 11, -2_920_000), (6, 12, 1830)]
+    df = spark.createDataFrame(lags, "citing_publn_id long, cited_pat_publn_id long, lag_days int")
+    cohort = spark.createDataFrame([(10, 1), (11, 0), (12, 0)], "pat_publn_id long, litigated int")
+    got = {r["lag_year"]: r for r in cit.lag_distribution(df, cohort).collect()}
+    years = [math.floor(lag / 365.25) for _, _, lag in lags]
+    want = pd.Series(years).value_counts().to_dict()
+    assert {y: r["citations"] for y, r in got.items()} == want
+    assert got[0]["litigated_citations"] == 2 and got[1]["litigated_citations"] == 1
+    assert got[-1]["litigated_citations"] == 0
+    ordered = [got[y] for y in sorted(got)]
+    assert ordered[-1]["cumulative_share"] == pytest.approx(1.0)
+    assert sum(r["share"] for r in ordered) == pytest.approx(1.0)
+
+
+def test_filing_year_table_puts_unknown_dates_under_null(spark):
+    from claimlens.operators.reports import litigation_by_filing_year
+
+    # Made-up cohort: one sentinel filing date and one application missing from its table.
+    cohort = spark.createDataFrame([(1, 1), (2, 0), (3, 0), (4, 1)], "appln_id long, litigated int")
+    apps = spark.createDataFrame(
+        [(1, dt.date(2001, 5, 1)), (2, dt.date(2001, 12, 31)), (3, dt.date(9999, 12, 31))],
+        "appln_id long, appln_filing_date date",
+    )
+    got = {r["filing_year"]: (r["patents"], r["litigated"], r["litigation_rate"])
+           for r in litigation_by_filing_year(cohort, apps).collect()}
+    assert got == {2001: (2, 1, 0.5), None: (2, 1, 0.5)}
