@@ -3,8 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from claimlens.llm import near_dedup, substring_dedup
+from claimlens.llm import near_dedup, packing, quality_rules, substring_dedup, toxicity
+from claimlens.llm.training import fold, training_sample
+
+#: Labelled rows that a classifier learns from at most.
+TRAINING_ROWS = 20_000
+TOXIC_FROM = 0.3
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -13,9 +19,35 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without passages of 35 words that occur elsewhere too."""
-    return substring_dedup.remove_repeats(table(spark, folder, "documents"), length=35, with_text=False)
+    return substring_dedup.count_repeats(table(spark, folder, "documents"), length=35)
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose five-word shingles overlap by 85 percent or more."""
     return near_dedup.near_duplicates(table(spark, folder, "documents"), size=5, similar=85).drop("mark")
+
+
+def line_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and the verdict of line-first cleaning for every document."""
+    found = quality_rules.clean_lines(table(spark, folder, "documents"))
+    columns = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "lost_chars"]
+    return found.select("doc_id", *[f"quality.{c}" for c in columns])
+
+
+def toxic_stems(spark: SparkSession, folder: str) -> dict[str, float]:
+    """The insult lexicon learned from the labelled documents outside the held-out fold."""
+    sample = training_sample(table(spark, folder, "documents"), table(spark, folder, "labels"), "toxic", 4, 2, TRAINING_ROWS)
+    return toxicity.learn_stems(sample)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic each document is, by the clauses that the insult and threat grammar matches."""
+    score = toxicity.toxicity(F.col("text"), toxic_stems(spark, folder))
+    return table(spark, folder, "documents").select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= TOXIC_FROM).cast("int")
+    )
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each tokenized document lies in training sequences of 4096 tokens."""
+    return packing.pack_documents(table(spark, folder, "documents"), length=4096)

@@ -237,34 +237,44 @@ def _count_windows(length: int):
     return run
 
 
-def _drop_words(with_text: bool):
-    """Texts with their repeated spans to word counts, the digest of the kept words and the kept text."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            n_words, n_removed, digest, texts = [], [], [], []
-            for text, found in zip(batch.column(1), batch.column(2), strict=True):
-                raw = (text.as_py() or "").encode()
-                words, kept = raw.split(), raw
-                n_words.append(len(words))
-                if found.is_valid:
-                    keep = np.ones(len(words), bool)
-                    for span in found.as_py():
-                        keep[span["start"] : span["stop"]] = False
-                    edges = np.flatnonzero(np.diff(np.r_[False, keep, False].astype(np.int8))).reshape(-1, 2)
-                    if with_text:
-                        at = split_words(np.frombuffer(raw, np.uint8), np.array([0, len(raw)]))
-                        kept = b" ".join(raw[at.starts[x] : at.ends[y - 1]] for x, y in edges)
-                    words = [word for x, y in edges for word in words[x:y]]
-                n_removed.append(n_words[-1] - len(words))
-                digest.append(hashlib.sha256(b" ".join(words)).hexdigest())
-                texts.append(kept.decode() if with_text and text.is_valid else None)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(digest, pa.string()), pa.array(texts, pa.string())],
-                names=["owner", "n_words", "n_removed", "kept_sha256", "kept_text"],
-            )
-
-    return run
+def _kept_runs(raw: bytes, words: int, spans: list[dict]) -> np.ndarray:
+    """(first, end) word positions of what the spans leave."""
+    keep = np.ones(words, bool)
+    for span in spans:
+        keep[span["start"] : span["stop"]] = False
+    return np.flatnonzero(np.diff(np.r_[False, keep, False].astype(np.int8))).reshape(-1, 2)
+
+
+def _summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts with their repeated spans to word counts and the digest of the kept words."""
+    for batch in batches:
+        n_words, n_removed, digest = [], [], []
+        for text, found in zip(batch.column(1), batch.column(2), strict=True):
+            raw = (text.as_py() or "").encode()
+            words = raw.split()
+            n_words.append(len(words))
+            if found.is_valid:
+                words = [word for x, y in _kept_runs(raw, len(words), found.as_py()) for word in words[x:y]]
+            n_removed.append(n_words[-1] - len(words))
+            digest.append(hashlib.sha256(b" ".join(words)).hexdigest())
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(digest, pa.string())],
+            names=["owner", "n_words", "n_removed", "kept_sha256"],
+        )
+
+
+def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    """Texts without their spans; the layout between kept words stays."""
+    out = []
+    for text, found in zip(texts, spans, strict=True):
+        if not found.is_valid or not text.is_valid:
+            out.append(text.as_py())
+            continue
+        raw = text.as_py().encode()
+        at = split_words(np.frombuffer(raw, np.uint8), np.array([0, len(raw)]))
+        runs = _kept_runs(raw, len(at.starts), found.as_py())
+        out.append(b" ".join(raw[at.starts[x] : at.ends[y - 1]] for x, y in runs).decode())
+    return pa.array(out, pa.string())
 
 
 def repeated_spans(keyed: DataFrame, length: int = 35, crowded: int = CROWDED) -> DataFrame:
@@ -296,28 +306,36 @@ def repeated_spans(keyed: DataFrame, length: int = 35, crowded: int = CROWDED) -
     )
 
 
-def remove_repeats(
-    documents: DataFrame,
-    length: int = 35,
-    id_column: str = "doc_id",
-    text_column: str = "text",
-    with_text: bool = True,
-    crowded: int = CROWDED,
-) -> DataFrame:
-    """Per text: id, n_words, n_removed, kept_sha256 and, if ``with_text``, kept_text.
-
-    ``kept_sha256`` digests the kept words joined by one blank; ``kept_text`` keeps the layout
-    between kept words. One row comes back for each row that goes in, repeated ids included.
-    """
-    keyed = documents.select(
+def _keyed(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    return documents.select(
         F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID)).alias("owner"),
         F.xxhash64(id_column, text_column).alias("mark"),
         F.col(text_column).alias("text"),
     )
+
+
+def count_repeats(
+    documents: DataFrame, length: int = 35, id_column: str = "doc_id", text_column: str = "text", crowded: int = CROWDED
+) -> DataFrame:
+    """Per row: id, n_words, n_removed and kept_sha256, the digest of the kept words joined by one
+    blank. One row comes back for each row that goes in, repeated ids included."""
+    keyed = _keyed(documents, id_column, text_column)
     out = (
         keyed.join(repeated_spans(keyed, length, crowded), ["owner", "mark"], "left")
         .select("owner", "text", "spans")
-        .mapInArrow(_drop_words(with_text), "owner long, n_words long, n_removed long, kept_sha256 string, kept_text string")
+        .mapInArrow(_summarize, "owner long, n_words long, n_removed long, kept_sha256 string")
+    )
+    return out.select(F.when(F.col("owner") != NO_ID, F.col("owner")).alias(id_column), "n_words", "n_removed", "kept_sha256")
+
+
+def remove_repeats(
+    documents: DataFrame, length: int = 35, id_column: str = "doc_id", text_column: str = "text", crowded: int = CROWDED
+) -> DataFrame:
+    """``documents`` with repeated passages cut from their texts; rows and other columns stay."""
+    spans = repeated_spans(_keyed(documents, id_column, text_column), length, crowded)
+    marked = documents.withColumns(
+        {"_owner": F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID)), "_mark": F.xxhash64(id_column, text_column)}
     )
-    columns = ["n_words", "n_removed", "kept_sha256", *["kept_text"] * with_text]
-    return out.select(F.when(F.col("owner") != NO_ID, F.col("owner")).alias(id_column), *columns)
+    found = marked.join(spans.select(F.col("owner").alias("_owner"), F.col("mark").alias("_mark"), F.col("spans").alias("_spans")), ["_owner", "_mark"], "left")
+    cut = F.arrow_udf(_cut, "string")(F.col(text_column), F.col("_spans"))
+    return found.withColumn(text_column, cut).select(*documents.columns)

@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from claimlens.llm.substring_dedup import remove_repeats
+from claimlens.llm.substring_dedup import count_repeats, remove_repeats
 
 
 def direct(rows, length):
@@ -48,12 +48,15 @@ def made_up_rows():
 def test_every_repeated_window_is_removed_and_nothing_else(spark, crowded):
     rows = made_up_rows()
     frame = spark.createDataFrame([(i, t, "x", 1) for i, t in rows], "doc_id long, text string, owner string, start int").repartition(5)
-    got = remove_repeats(frame, crowded=crowded).collect()
-    assert sorted([tuple(r)[:4] for r in got], key=repr) == direct(rows, 35)
-    for row in got:
-        words = (row.kept_text or "").encode().split()
-        assert hashlib.sha256(b" ".join(words)).hexdigest() == row.kept_sha256
+    got = count_repeats(frame, crowded=crowded).collect()
+    want = direct(rows, 35)
+    assert sorted(map(tuple, got), key=repr) == want
+    cut = remove_repeats(frame, crowded=crowded)
+    assert cut.columns == frame.columns
+    digest = lambda text: hashlib.sha256(b" ".join((text or "").encode().split())).hexdigest()
+    assert sorted(((r.doc_id, digest(r.text)) for r in cut.collect()), key=repr) == sorted(((w[0], w[3]) for w in want), key=repr)
 
 
 def test_empty_table(spark):
-    assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+    nothing = spark.createDataFrame([], "doc_id long, text string")
+    assert count_repeats(nothing).collect() == remove_repeats(nothing).collect() == []
