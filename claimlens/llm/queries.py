@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.llm import near_dedup, packing, quality_rules, substring_dedup, toxicity
+from claimlens.llm import language_id, markov_lm, near_dedup, nearest, packing, pieces, quality_net, quality_rules, substring_dedup, toxicity
 from claimlens.llm.training import fold, training_sample
 
 #: Labelled rows that a classifier learns from at most.
 TRAINING_ROWS = 20_000
+#: The same for the models that are fitted on the driver.
+LOCAL_TRAINING_ROWS = 3_000
 TOXIC_FROM = 0.3
+GOOD_FROM = 0.7
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -51,3 +54,35 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each tokenized document lies in training sequences of 4096 tokens."""
     return packing.pack_documents(table(spark, folder, "documents"), length=4096)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best partners by inner product of every fiftieth vector, among all vectors."""
+    return nearest.top_products(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How good each document is, by a convolutional network over its bytes."""
+    documents = table(spark, folder, "documents")
+    net = quality_net.train_quality_net(training_sample(documents, table(spark, folder, "labels"), "quality", 4, 2, LOCAL_TRAINING_ROWS))
+    scored = documents.select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), quality_net.quality(F.col("text"), net).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, from its character n-grams."""
+    documents = table(spark, folder, "documents")
+    model = language_id.train_language_model(training_sample(documents, documents, "lang", 3, 1, LOCAL_TRAINING_ROWS))
+    found = language_id.language(F.col("text"), model)
+    return documents.select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), found.alias("found")).select("doc_id", "held_out", "found.*")
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is under a hidden Markov model and under plain word counts."""
+    found = markov_lm.score_texts(table(spark, folder, "documents"), fold("doc_id", 7) != 2)
+    return found.withColumn("held_out", fold("doc_id", 7) == 2)
+
+
+def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of each document, and whether they decode to it again."""
+    return pieces.encode_texts(table(spark, folder, "documents"))
