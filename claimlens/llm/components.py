@@ -27,7 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         both = current.select(F.col("a").alias("node"), F.col("b").alias("other")).union(current.select("b", "a"))
         large = _point_to_least(both).filter("other > node").select(F.col("other").alias("a"), F.col("least").alias("b"))
-        down = large.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other")).filter("node <> other").distinct()
+        down = large.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other")).filter("node <> other")
         small = _point_to_least(down)
         moved = small.filter("other <> least").select(F.col("other").alias("a"), F.col("least").alias("b"))
         current = stored(small.select(F.col("node").alias("a"), F.col("least").alias("b")).union(moved).distinct(), "components")

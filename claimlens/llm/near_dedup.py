@@ -35,10 +35,10 @@ SKETCH = 48
 #: Of these, the smallest ones that get an inverted list.
 LISTED = 24
 #: Estimated similarity from which a member joins its leader, and from which it is settled.
-JOINS, SETTLES = 0.4, 0.6
+JOINS, SETTLES = 0.35, 0.5
 #: After the first election, lists of up to this many members compare them all. What is left then
-#: is a small rest, so the bound is raised fourfold in each further round to end soon.
-PAIRED = 32
+#: is a small rest, so the bound is raised sixteenfold in each further round to end soon.
+PAIRED = 64
 #: Classes in a block of a large neighbourhood.
 BLOCK = 256
 #: Stands for a null id inside this module.
@@ -130,7 +130,7 @@ def _neighbourhoods(classes: DataFrame) -> DataFrame:
         sizes = classes.select("class", F.least(F.length("sketch") / 8, F.lit(LISTED)).alias("listed"))
         restless = open_rows.groupBy("class").agg(F.count("*").alias("open")).join(sizes, "class").filter("2 * open > listed").select("class")
         lists = stored(open_rows.select("value", "class").join(restless, "class").select("value", "class"), "lists")
-        paired = max(PAIRED, 4 * paired)
+        paired = max(PAIRED, 16 * paired)
         if lists.isEmpty():
             return connected_components(edges)
 

@@ -45,11 +45,10 @@ def cut_pieces(documents: DataFrame, tokenizer: str, length: int, end_id: int =
         for batch in batches:
             data, offsets = text_bytes(batch.column(1))
             for a, b in row_slices(offsets):
-                raw = data[offsets[a] : offsets[b]].tobytes()
-                at = (offsets[a : b + 1] - offsets[a]).tolist()
+                flat, at = encoder.encode(data[offsets[a] : offsets[b]], offsets[a : b + 1])
                 rows, pieces, starts, sizes, sums = [], [], [], [], []
-                for row, ids in enumerate(encoder.encode([raw[x:y] for x, y in zip(at, at[1:], strict=False)])):
-                    ids = np.append(ids, end_id).astype("<u4")
+                for row in range(b - a):
+                    ids = np.append(flat[at[row] : at[row + 1]], end_id).astype("<u4")
                     for piece, start in enumerate(range(0, len(ids), length)):
                         part = ids[start : start + length]
                         rows.append(a + row)

@@ -12,10 +12,17 @@ from functools import lru_cache
 import numpy as np
 import regex
 
+from claimlens.llm.textwords import split_words, word_hashes
+
 #: How the tokenizer splits a word into parts after lower-casing it.
 PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
+#: Words that go to the tokenizer whole: special tokens, control characters and, as UTF-8, white
+#: space outside ASCII may hide in them.
+WHOLE = regex.compile(
+    rb"<\||[\x1c-\x1f]|\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80"
+)
 #: Words and parts remembered at most, which bounds a worker's memory.
-KNOWN = 400_000
+KNOWN = 600_000
 END = "</w>"
 
 
@@ -66,16 +73,14 @@ class WordTokenizer:
             self.parts.add(chunk, flat, np.diff(stops, prepend=0))
 
     def _learn_words(self, words: list[bytes]) -> None:
-        special = [w for w in words if b"<|" in w]  # may hold special tokens, which are no ordinary parts
-        for word in special:
+        whole = {w for w in words if WHOLE.search(w)}
+        for word in whole:
             ids = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, np.int32)
             self.words.add([word], ids, np.array([len(ids)]))
-        words = [w for w in words if b"<|" not in w]
+        words = [w for w in words if w not in whole]
         if not words:
             return
         plain = self.tokenizer.normalizer.normalize_str(b" ".join(words).decode()).split(" ")
-        if len(plain) != len(words):  # a word with white space of its own
-            plain = [self.tokenizer.normalizer.normalize_str(w.decode()) for w in words]
         split = [[w] if w.isalpha() else PARTS.findall(w) for w in plain]
         flat = [p for parts in split for p in parts]
         if len(self.parts.index) > KNOWN:
@@ -91,17 +96,20 @@ class WordTokenizer:
         edges = np.concatenate([[0], np.cumsum(counts)])
         self.words.add(words, ids, sums[edges[1:]] - sums[edges[:-1]])
 
-    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
-        """The ids of each UTF-8 text."""
-        split = [t.split() for t in texts]
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of UTF-8 texts one after another, and where each text's ids begin."""
+        words = split_words(data, offsets)
+        _, first, back = np.unique(word_hashes(words), return_index=True, return_inverse=True)
+        raw = words.data.tobytes()
+        distinct = [raw[x:y] for x, y in zip(words.starts[first].tolist(), words.ends[first].tolist(), strict=True)]
         if len(self.words.index) > KNOWN:
             self.words = _Table()
-        distinct = dict.fromkeys(w for words in split for w in words)
         new = [w for w in distinct if w not in self.words.index]
         if new:
             self._learn_words(new)
-        find = self.words.index.__getitem__
-        return [self.words.ids(np.fromiter(map(find, words), np.int64, len(words)))[0] for words in split]
+        rows = np.fromiter(map(self.words.index.__getitem__, distinct), np.int64, len(distinct))
+        ids, lengths = self.words.ids(rows[back])
+        return ids, np.concatenate([[0], np.cumsum(lengths)])[words.first]
 
 
 @lru_cache(maxsize=1)
