@@ -24,6 +24,8 @@ from claimlens.llm.stored import stored
 from claimlens.llm.textwords import row_slices, text_bytes
 from claimlens.llm.wordtokens import word_tokenizer
 
+#: Bytes of text tokenized at once.
+TEXT_BYTES = 1 << 22
 #: Pieces of a shard, about.
 SHARD = 4096
 ISLANDS, EPOCHS, POPULATION, CHILDREN = 2, 2, 4, 8
@@ -44,7 +46,7 @@ def cut_pieces(documents: DataFrame, tokenizer: str, length: int, end_id: int =
         encoder = word_tokenizer(tokenizer)
         for batch in batches:
             data, offsets = text_bytes(batch.column(1))
-            for a, b in row_slices(offsets):
+            for a, b in row_slices(offsets, TEXT_BYTES):
                 flat, at = encoder.encode(data[offsets[a] : offsets[b]], offsets[a : b + 1])
                 rows, pieces, starts, sizes, sums = [], [], [], [], []
                 for row in range(b - a):
