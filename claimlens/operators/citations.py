@@ -146,9 +146,13 @@ def citation_lags(dated: DataFrame, sentinel=DEFAULT.sentinel_date) -> DataFrame
     )
 
 
-def citation_window(lags: DataFrame, max_days: int = DEFAULT.citation_window_days) -> DataFrame:
-    """Citing-cited pairs with a lag strictly under ``max_days`` (no lower bound)."""
-    return lags.filter(F.col("lag_days") < max_days)
+def citation_window(
+    lags: DataFrame, max_days: int = DEFAULT.citation_window_days, min_days: int | None = None
+) -> DataFrame:
+    """Citing-cited pairs with a lag strictly under ``max_days`` and, if given, of at least
+    ``min_days``; 0 leaves out citations by earlier filings."""
+    within = F.col("lag_days") < max_days
+    return lags.filter(within if min_days is None else within & (F.col("lag_days") >= min_days))
 
 
 def forward_citation_count(

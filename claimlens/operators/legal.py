@@ -18,7 +18,8 @@ def cohort_legal_events(legal_events: DataFrame, cohort: DataFrame) -> DataFrame
 
 def used_legal_codes(legal_codes: DataFrame, events: DataFrame) -> DataFrame:
     """Code rows referred to by the events; a code listed twice gives both rows."""
-    ids = events.select("lec_id").filter(F.col("lec_id").isNotNull())
+    # A few codes hold most events; distinct ids are found before the shuffle.
+    ids = events.select("lec_id").filter(F.col("lec_id").isNotNull()).distinct()
     return legal_codes.join(ids, "lec_id", "left_semi").select(legal_codes.columns)
 
 

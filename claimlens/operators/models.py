@@ -33,6 +33,12 @@ INTERCEPT = "(Intercept)"
 
 # Most times a Newton step is halved when it lowers the log-likelihood.
 MAX_HALVINGS = 30
+# Share of the gain promised by the slope that a step must bring, in log-likelihood units.
+FAIR_SHARE = 0.1
+# A next step worth less than this gains nothing at any number of rows ...
+NO_GAIN = 1e-6
+# ... and if it still moves a row's log odds by this much, the coefficient has no finite value.
+RUNAWAY = 0.1
 
 
 @dataclass
@@ -138,19 +144,16 @@ def _newton_statistics(
     parts = data.mapInPandas(
         lambda it: _partial_sums(it, label, columns, sample_col, betas), schema
     )
-    # One row per task and sample of (k+1)^2 + (k+1) + 2 partial sums: folding them on the
-    # driver, as a tree aggregate would, saves a shuffle stage in every Newton step.
-    acc: dict[str, np.ndarray] = {}
-    top: dict[str, float] = {}
-    for row in parts.collect():
-        s = row[sample_col]
+    size = m * m + m + 1
+    summed = parts.groupBy(sample_col).agg(
+        F.array(*[F.sum(F.col("stats")[i]) for i in range(size)]).alias("stats"),
+        F.max("max_abs_eta").alias("max_abs_eta"),
+    )
+    out = {}
+    for row in summed.collect():
         v = np.array(row["stats"])
-        acc[s] = acc[s] + v if s in acc else v
-        top[s] = max(top.get(s, 0.0), row["max_abs_eta"])
-    return {
-        s: (v[: m * m].reshape(m, m), v[m * m: m * m + m], float(v[-1]), top[s])
-        for s, v in acc.items()
-    }
+        out[row[sample_col]] = (v[: m * m].reshape(m, m), v[m * m: m * m + m], float(v[-1]), row["max_abs_eta"])
+    return out
 
 
 def _solve(h: np.ndarray, g: np.ndarray) -> tuple[np.ndarray, bool]:
@@ -184,7 +187,7 @@ def fit_logits(
     spec: LogitSpec,
     sample_col: str = "sample",
     max_iter: int = 50,
-    step_tol: float = 1e-10,
+    step_tol: float = 1e-8,
     pin: bool = True,
     residuals: bool = True,
 ) -> dict[str, LogitFit]:
@@ -231,13 +234,9 @@ def _fit_persisted(data, spec, sample_col, max_iter, step_tol) -> dict[str, Logi
         keep = [i for i in range(len(columns)) if r[f"mn{i}"] is not None and r[f"mn{i}"] != r[f"mx{i}"]]
         active[sample] = keep
         betas[sample] = np.zeros(len(keep) + 1)
-        n, pos = int(r["n"]), int(r["pos"] or 0)
-        if 0 < pos < n:
-            # Start from the intercept-only estimate, the log odds of the positive share.
-            betas[sample][0] = math.log(pos / (n - pos))
 
     state = {s: {"done": False, "converged": False, "separated": False, "iterations": 0,
-                 "llh": -math.inf, "h": None, "halvings": 0} for s in profile}
+                 "llh": -math.inf, "h": None, "halvings": 0, "gain": 0.0} for s in profile}
     for _ in range((max_iter + 1) * (MAX_HALVINGS + 1)):
         open_samples = [s for s in profile if not state[s]["done"]]
         if not open_samples:
@@ -252,7 +251,10 @@ def _fit_persisted(data, spec, sample_col, max_iter, step_tol) -> dict[str, Logi
         stats = _newton_statistics(data, sample_col, spec.label, columns, full_betas)
         for s, (h_full, g_full, llh, max_abs_eta) in stats.items():
             st = state[s]
-            if st["h"] is not None and not llh >= st["llh"] - 1e-9 * (abs(st["llh"]) + 1.0):
+            # A Newton step is kept if it brings a fair share of the gain that its slope promises;
+            # the last term covers the rounding of a sum over many rows.
+            wanted = st["llh"] + FAIR_SHARE * st["gain"] * 0.5 ** st["halvings"] - 1e-10 * (abs(st["llh"]) + 1.0)
+            if st["h"] is not None and not llh >= wanted:
                 if st["halvings"] < MAX_HALVINGS:
                     # The last Newton step lowered the likelihood: try half of it instead.
                     st["step"] = st["step"] / 2.0
@@ -271,14 +273,16 @@ def _fit_persisted(data, spec, sample_col, max_iter, step_tol) -> dict[str, Logi
             g = g_full[idx]
             step, regular = _solve(h, g)
             scaled_step = float(np.max(np.abs(step) / (1.0 + np.abs(betas[s]))))
-            flat = abs(llh - st["llh"]) / (abs(llh) + 0.1) < 1e-8 if math.isfinite(st["llh"]) else False
-            st["h"], st["llh"] = h, llh
+            gain = float(g @ step)
+            st["h"], st["llh"], st["gain"] = h, llh, gain
             if scaled_step < step_tol and regular:
                 st.update(done=True, converged=True)
                 continue
-            if flat and st["iterations"] >= 3 and scaled_step > 1e-3:
-                # The likelihood no longer moves while coefficients keep taking large steps:
-                # they run off to infinity, the signature of (quasi-)separation.
+            r = profile[s]
+            spread = np.array([1.0] + [float(r[f"mx{i}"]) - float(r[f"mn{i}"]) for i in active[s]])
+            if abs(gain) < NO_GAIN and float(np.max(np.abs(step) * spread)) > RUNAWAY:
+                # Nothing is left to gain, yet a coefficient keeps taking large steps: it runs
+                # off to infinity, the signature of (quasi-)separation.
                 st.update(done=True, converged=False, separated=True)
                 continue
             if st["iterations"] >= max_iter:

@@ -7,7 +7,9 @@ a cluster must be a shared file system.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,12 +33,6 @@ from claimlens.sources.tables import PatentSources
 
 log = logging.getLogger(__name__)
 
-PUBLICATION_COLUMNS = (
-    "pat_publn_id", "publn_auth", "publn_nr", "publn_kind", "appln_id",
-    "publn_lg", "publn_date", "publn_first_grant", "publn_claims",
-)
-
-
 def _study(spark: SparkSession, source_folder: str, config: StudyConfig = DEFAULT) -> Study:
     return Study.from_folder(spark, source_folder, config)
 
@@ -418,13 +414,20 @@ def analysis_table(spark: SparkSession, source_folder: str) -> DataFrame:
     return _study(spark, source_folder).analysis
 
 
-def study_sample(spark: SparkSession, source_folder: str) -> DataFrame:
-    return _study(spark, source_folder).sample
+def study_sample(
+    spark: SparkSession,
+    source_folder: str,
+    filed_after: dt.date = DEFAULT.filed_after,
+    published_before: dt.date = DEFAULT.published_before,
+) -> DataFrame:
+    """Patents filed after and published before the given days."""
+    config = replace(DEFAULT, filed_after=filed_after, published_before=published_before)
+    return _study(spark, source_folder, config).sample
 
 
-def period_sizes(spark: SparkSession, source_folder: str) -> DataFrame:
-    study = _study(spark, source_folder)
-    return feat.period_sizes(study.sample, study.config.period_cut)
+def period_sizes(spark: SparkSession, source_folder: str, cut: dt.date = DEFAULT.period_cut) -> DataFrame:
+    """Patents of the study sample filed before and after the cut date."""
+    return feat.period_sizes(_study(spark, source_folder).sample, cut)
 
 
 def model_design_rows(spark: SparkSession, source_folder: str) -> DataFrame:

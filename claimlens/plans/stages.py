@@ -93,9 +93,19 @@ def build_analysis(study: Study, folder: str) -> DataFrame:
     return prepare_stage(extract_stage(study, f"{folder}/extract"), f"{folder}/prepare")
 
 
-def run_key(source_folder: str, config: StudyConfig) -> str:
-    """Stable name of a restartable run over one source folder and configuration."""
-    text = f"{source_folder.rstrip('/')}|{config!r}"
+def source_state(spark: SparkSession, source_folder: str) -> str:
+    """Changes whenever a source file is added, removed or written again.
+
+    Only names, sizes and times are read, through Spark, so any store works.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{source_folder.rstrip('/')}/*.parquet")
+    state = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return "|".join(map(str, files.agg(F.count("*"), F.sum(state)).first()))
+
+
+def run_key(source_folder: str, config: StudyConfig, state: str = "") -> str:
+    """Stable name of a restartable run over one state of a source folder and configuration."""
+    text = f"{source_folder.rstrip('/')}|{config!r}|{state}"
     return hashlib.sha256(text.encode()).hexdigest()[:16]
 
 
@@ -130,7 +140,7 @@ def resumable_build(study: Study, run_folder: str, stop_after: str | None = None
 
 
 def resumable_run_folder(study: Study, source_folder: str) -> str:
-    return f"{work_root(study.spark)}/resumable-{run_key(source_folder, study.config)}"
+    return f"{work_root(study.spark)}/resumable-{run_key(source_folder, study.config, source_state(study.spark, source_folder))}"
 
 
 def merge_litigation_flags(study: Study, folder: str | None = None) -> DataFrame:

@@ -170,7 +170,7 @@ class Study:
     @cached_property
     def legal_details(self) -> DataFrame:
         return legal.legal_event_details(
-            self.cohort, self.legal_events, self.used_codes, code_table=self.sources.legal_codes
+            self.cohort, self.legal_events, self.sources.legal_codes
         )
 
     @cached_property

@@ -13,6 +13,7 @@ current table is the latest row of each application over all completed batches.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,8 +80,11 @@ def run_legal_score_stream(
 
 def current_scores(spark: SparkSession, out_folder: str) -> DataFrame:
     """The latest score of each application over all completed micro-batches."""
-    batches = spark.read.json(f"{out_folder}/batch=*/_stage_complete").select("attempt")
-    paths = [r["attempt"] for r in batches.collect()]
+    try:
+        batches = spark.read.json(f"{out_folder}/batch=*/_stage_complete").select("attempt")
+        paths = [r["attempt"] for r in batches.collect()]
+    except AnalysisException:  # no batch has been written
+        paths = []
     if not paths:
         return spark.createDataFrame([], "appln_id bigint, legal_sum_impact bigint")
     rows = spark.read.parquet(*paths)
@@ -99,9 +103,9 @@ def legal_score_stream(spark: SparkSession, source_folder: str) -> DataFrame:
     run = fresh_folder(spark, "legal-stream")
     run_legal_score_stream(
         study,
-        source_folder.rstrip("/"),
+        # As a pattern, the path may name one file or a folder of part files.
+        f"{source_folder.rstrip('/')}/legal_events.parque[t]",
         f"{run}/scores",
         f"{run}/checkpoint",
-        path_glob="legal_events.parquet",
     )
     return current_scores(spark, f"{run}/scores")

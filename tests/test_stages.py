@@ -17,7 +17,7 @@ from claimlens.plans.study import Study
 from claimlens.sources.sinks import (
     MARKER, completed_attempt, load_snapshot, read_csv, save_snapshot, write_csv, write_stage,
 )
-from conftest import normalized
+from row_comparison import normalized
 
 
 def test_stopped_build_resumes_to_the_same_table(spark, sf001, tmp_path):

@@ -18,7 +18,7 @@ from claimlens.operators.models import INTERCEPT
 from claimlens.plans import jobs
 from claimlens.plans.modelling import LitigationModel
 from claimlens.plans.sql import reference_sql
-from conftest import duck_connection
+from row_comparison import duck_connection
 
 FEATURES = list(DEFAULT.features)
 INDICATORS = {
