@@ -36,9 +36,11 @@ SKETCH = 48
 LISTED = 24
 #: Estimated similarity from which a member joins its leader, and from which it is settled.
 JOINS, SETTLES = 0.35, 0.5
+#: How far the estimate of a linked pair may lie below the bound: over four standard deviations.
+SLACK = 0.25
 #: After the first election, lists of up to this many members compare them all. What is left then
-#: is a small rest, so the bound is raised sixteenfold in each further round to end soon.
-PAIRED = 64
+#: is a small rest, so the bound is raised fourfold in each further round to end soon.
+PAIRED = 32
 #: Classes in a block of a large neighbourhood.
 BLOCK = 256
 #: Stands for a null id inside this module.
@@ -101,7 +103,7 @@ def _estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.float64())], names=["class", "leader", "similarity"])
 
 
-def _neighbourhoods(classes: DataFrame) -> DataFrame:
+def _neighbourhoods(classes: DataFrame, similar: int) -> DataFrame:
     """(node, component) of classes that may be linked; ``classes`` has class and sketch."""
     lists = stored(classes.select("class", "sketch").mapInArrow(_listed, "value long, class long"), "lists")
     known = classes.select("class", "sketch")
@@ -122,7 +124,8 @@ def _neighbourhoods(classes: DataFrame) -> DataFrame:
             .mapInArrow(_estimate, "class long, leader long, similarity double"),
             "compared",
         )
-        joined = compared.filter(F.col("similarity") >= JOINS).select(F.col("class").alias("a"), F.col("leader").alias("b"))
+        # Members compared with each other, not with a leader, only need to find their own links.
+        joined = compared.filter(F.col("similarity") >= (similar / 100 - SLACK if paired else JOINS)).select(F.col("class").alias("a"), F.col("leader").alias("b"))
         edges = joined if edges is None else edges.union(joined)
         # A row is open when its leader is someone else and not similar.
         far = compared.filter(F.col("similarity") < SETTLES).select("class", "leader")
@@ -130,7 +133,7 @@ def _neighbourhoods(classes: DataFrame) -> DataFrame:
         sizes = classes.select("class", F.least(F.length("sketch") / 8, F.lit(LISTED)).alias("listed"))
         restless = open_rows.groupBy("class").agg(F.count("*").alias("open")).join(sizes, "class").filter("2 * open > listed").select("class")
         lists = stored(open_rows.select("value", "class").join(restless, "class").select("value", "class"), "lists")
-        paired = max(PAIRED, 16 * paired)
+        paired = max(PAIRED, 4 * paired)
         if lists.isEmpty():
             return connected_components(edges)
 
@@ -200,7 +203,7 @@ def near_duplicates(
         .agg(F.min(F.struct("owner", "mark")).alias("first"), F.min("sketch").alias("sketch")),
         "classes",
     )
-    near = stored(_neighbourhoods(classes), "neighbourhoods")
+    near = stored(_neighbourhoods(classes, similar), "neighbourhoods")
     blocks = near.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     members = (
         near.join(blocks, "component")
