@@ -144,10 +144,13 @@ def _newton_statistics(
     parts = data.mapInPandas(
         lambda it: _partial_sums(it, label, columns, sample_col, betas), schema
     )
-    size = m * m + m + 1
-    summed = parts.groupBy(sample_col).agg(
-        F.array(*[F.sum(F.col("stats")[i]) for i in range(size)]).alias("stats"),
-        F.max("max_abs_eta").alias("max_abs_eta"),
+    summed = (
+        parts.select(sample_col, "max_abs_eta", F.posexplode("stats").alias("place", "part"))
+        .groupBy(sample_col, "place")
+        .agg(F.sum("part").alias("total"), F.max("max_abs_eta").alias("top"))
+        .groupBy(sample_col)
+        .agg(F.sort_array(F.collect_list(F.struct("place", "total"))).alias("sums"), F.max("top").alias("max_abs_eta"))
+        .select(sample_col, F.col("sums.total").alias("stats"), "max_abs_eta")
     )
     out = {}
     for row in summed.collect():
