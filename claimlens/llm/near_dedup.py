@@ -5,16 +5,16 @@ Two texts are linked when their sets of word shingles have a Jaccard similarity
 
 1. Texts with equal shingle sets become one class, however many copies there are.
 2. A class keeps the smallest hashes of its set, its sketch. Each retained value has an
-   inverted list. Instead of pairing a list's members with each other, each is paired with the
-   list's leader; the smallest values of both sketches together estimate their similarity, and
-   similar ones are brought into one neighbourhood. Members that find too few similar leaders
-   go on in what is left of their lists: short ones are compared throughout, others elect anew.
+   inverted list. Its members are sorted by the values that follow in their sketches, so texts
+   with much in common stand side by side however long the list is, and only neighbours are
+   compared: the smallest values of both sketches together estimate their similarity. Similar
+   ones come into one neighbourhood.
 3. Inside each neighbourhood, full shingle sets decide exactly. Large neighbourhoods are split
    into blocks and every two blocks meet in a task of their own, which returns only links that
    join its texts, at most one per text.
 
-Linked texts share most retained values, so they meet in a neighbourhood although its borders
-are estimated: the bounds for that lie far below ``similar``.
+Linked texts share most retained values, so they get many chances to stand side by side, and the
+bound for estimates lies far below ``similar``.
 """
 
 from __future__ import annotations
@@ -33,14 +33,13 @@ from claimlens.llm.textwords import mix, row_slices, sequence_hashes, split_word
 #: Hashes that a sketch retains.
 SKETCH = 48
 #: Of these, the smallest ones that get an inverted list.
-LISTED = 24
-#: Estimated similarity from which a member joins its leader, and from which it is settled.
-JOINS, SETTLES = 0.35, 0.5
+LISTED = 16
+#: Following values that order a list, and next members that each member is compared with.
+FOLLOWING, NEXT = 8, 2
 #: How far the estimate of a linked pair may lie below the bound: over four standard deviations.
 SLACK = 0.25
-#: After the first election, lists of up to this many members compare them all. What is left then
-#: is a small rest, so the bound is raised fourfold in each further round to end soon.
-PAIRED = 32
+#: Fills up short sketches.
+NO_VALUE = (1 << 32) - 1
 #: Classes in a block of a large neighbourhood.
 BLOCK = 256
 #: Stands for a null id inside this module.
@@ -80,62 +79,81 @@ def _sketches(size: int):
 
 
 def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The retained values that get an inverted list."""
+    """A row for each retained value that gets an inverted list.
+
+    Sketches travel as the upper halves of their hashes, in an order that Spark can sort.
+    """
     for batch in batches:
-        data, offsets = text_bytes(batch.column(1))
-        sizes = np.minimum(np.diff(offsets) // 8, LISTED)
-        row = np.repeat(np.arange(len(batch)), sizes)
-        step = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        values = np.frombuffer(data.tobytes(), np.int64)[offsets[row] // 8 + step]
-        yield pa.RecordBatch.from_arrays([pa.array(values), batch.column(0).take(pa.array(row))], names=["value", "class"])
+        rows, values, following, sketches = [], [], [], []
+        for row, sketch in enumerate(batch.column(1).to_pylist()):
+            hashes = np.frombuffer(sketch, np.uint64)
+            short = (hashes >> np.uint64(32)).astype(">u4").tobytes()
+            sketches.append(short)
+            values.append(hashes[:LISTED].view(np.int64))
+            rows += [row] * len(values[-1])
+            following += [short[4 * at : 4 * (at + FOLLOWING)] for at in range(1, len(values[-1]) + 1)]
+        if rows:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(values)), pa.array(following, pa.binary()), batch.column(0).take(at := pa.array(rows)), pa.array(sketches, pa.binary()).take(at)],
+                names=["value", "following", "class", "sketch"],
+            )
 
 
-def _estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Similarity from the smallest values of two sketches together."""
-    for batch in batches:
-        found = []
-        for one, two in zip(batch.column(2), batch.column(3), strict=True):
-            one, two = np.frombuffer(one.as_py(), np.uint64), np.frombuffer(two.as_py(), np.uint64)
-            both = np.sort(np.concatenate([one, two]))
-            same = both[1:] == both[:-1]
-            reach = both[np.r_[True, ~same]][: min(SKETCH, max(len(one), len(two)))]
-            found.append(float((both[1:][same] <= reach[-1]).sum() / len(reach)))
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.float64())], names=["class", "leader", "similarity"])
+def _padded(sketches: pa.Array) -> np.ndarray:
+    data, offsets = text_bytes(sketches)
+    out = np.full((len(sketches), SKETCH), NO_VALUE, np.uint32)
+    out[np.arange(SKETCH) < np.diff(offsets)[:, None] // 4] = np.frombuffer(data[offsets[0] : offsets[-1]].tobytes(), ">u4")
+    return out
+
+
+def estimated_similarity(one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """Row by row, the similarity of two sets from the smallest values of their sketches together."""
+    reach = np.maximum((one != NO_VALUE).sum(1), (two != NO_VALUE).sum(1))
+    both = np.sort(np.concatenate([one, two], axis=1), axis=1)
+    same = both[:, 1:] == both[:, :-1]
+    place = np.cumsum(~same, axis=1) + 1
+    return (same & (both[:, 1:] != NO_VALUE) & (place <= reach[:, None])).sum(1) / np.maximum(reach, 1)
+
+
+def _similar_neighbours(least: float):
+    """Sorted members of inverted lists to links (a, b) that join similar neighbours."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        above: dict[int, int] = {}
+
+        def root(name: int) -> int:
+            while (up := above.get(name, name)) != name:
+                above[name] = above.get(up, up)
+                name = up
+            return name
+
+        last = None
+        for batch in batches:
+            part = pa.Table.from_batches([batch] if last is None else [last, batch]).combine_chunks().to_batches()[0]
+            last = part[max(0, len(part) - NEXT) :]
+            value, names = part.column(0).to_numpy(), part.column(1).to_numpy()
+            for step in range(1, NEXT + 1):
+                one = np.flatnonzero(value[step:] == value[:-step])
+                alike = one[estimated_similarity(_padded(part.column(2).take(pa.array(one))), _padded(part.column(2).take(pa.array(one + step)))) >= least]
+                for a, b in zip(names[alike].tolist(), names[alike + step].tolist(), strict=True):
+                    a, b = root(a), root(b)
+                    above[max(a, b)] = min(a, b)
+        joined = [name for name in above if root(name) != name]
+        yield pa.RecordBatch.from_arrays([pa.array(joined, pa.int64()), pa.array(map(root, joined), pa.int64())], names=["a", "b"])
+
+    return run
 
 
 def _neighbourhoods(classes: DataFrame, similar: int) -> DataFrame:
-    """(node, component) of classes that may be linked; ``classes`` has class and sketch."""
-    lists = stored(classes.select("class", "sketch").mapInArrow(_listed, "value long, class long"), "lists")
-    known = classes.select("class", "sketch")
-    edges, paired = None, 0
-    while True:
-        leaders = lists.groupBy("value").agg(F.min("class").alias("leader"), F.count("*").alias("members")).filter("members > 1")
-        listed = lists.join(leaders, "value")
-        led = listed.filter(F.col("members") > paired).drop("members")
-        pairs = led.filter("class <> leader").select("class", "leader")
-        if paired:
-            short = listed.filter(F.col("members") <= paired).select("value", "class")
-            pairs = pairs.union(short.join(short.select("value", F.col("class").alias("leader")), "value").filter("class > leader").select("class", "leader"))
-        compared = stored(
-            pairs.distinct()
-            .join(known, "class")
-            .join(known.select(F.col("class").alias("leader"), F.col("sketch").alias("other")), "leader")
-            .select("class", "leader", "sketch", "other")
-            .mapInArrow(_estimate, "class long, leader long, similarity double"),
-            "compared",
-        )
-        # Members compared with each other, not with a leader, only need to find their own links.
-        joined = compared.filter(F.col("similarity") >= (similar / 100 - SLACK if paired else JOINS)).select(F.col("class").alias("a"), F.col("leader").alias("b"))
-        edges = joined if edges is None else edges.union(joined)
-        # A row is open when its leader is someone else and not similar.
-        far = compared.filter(F.col("similarity") < SETTLES).select("class", "leader")
-        open_rows = led.join(far, ["class", "leader"])
-        sizes = classes.select("class", F.least(F.length("sketch") / 8, F.lit(LISTED)).alias("listed"))
-        restless = open_rows.groupBy("class").agg(F.count("*").alias("open")).join(sizes, "class").filter("2 * open > listed").select("class")
-        lists = stored(open_rows.select("value", "class").join(restless, "class").select("value", "class"), "lists")
-        paired = max(PAIRED, 4 * paired)
-        if lists.isEmpty():
-            return connected_components(edges)
+    """(node, component) of classes that may be linked; ``classes`` has class and sketch.
+
+    A range partitioning spreads the longest lists over many tasks. Where it cuts a list, two
+    neighbours miss each other; they meet in their other lists.
+    """
+    order = ["value", "following", "class"]
+    lists = classes.select("class", "sketch").mapInArrow(_listed, "value long, following binary, class long, sketch binary")
+    lists = lists.repartitionByRange(*order).sortWithinPartitions(*order).select("value", "class", "sketch")
+    return connected_components(lists.mapInArrow(_similar_neighbours(similar / 100 - SLACK), "a long, b long"))
 
 
 def _link_blocks(size: int, similar: int):
