@@ -197,17 +197,10 @@ def _link_blocks(size: int, similar: int):
     return run
 
 
-def near_duplicates(
-    documents: DataFrame, size: int = 5, similar: int = 80, id_column: str = "doc_id", text_column: str = "text"
-) -> DataFrame:
-    """Per row: id, mark, n_shingles, component_id and kept.
+def _groups(documents: DataFrame, size: int, similar: int, id_column: str, text_column: str) -> DataFrame:
+    """Per row: owner, mark, n_shingles, component and component_id, with NO_ID for null ids.
 
-    Words are compared with A-Z in lower case; shingles are ``size`` words, and a shorter text
-    is one shingle. ``component_id`` is the smallest id in the row's group and ``kept`` says
-    whether the row has it. A text without words has no shingles, is linked with nothing and
-    kept. Rows with a null id take part; their group's id comes from the others, and a group of
-    null ids only has a null component and is kept. ``mark`` is a hash of id and text that tells
-    rows with the same id apart.
+    ``component`` tells groups apart whatever ids their rows have; it is null without words.
     """
     keyed = documents.select(
         F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID)).alias("owner"),
@@ -241,24 +234,37 @@ def near_duplicates(
     grouped = sketched.drop("sketch").join(groups.withColumnRenamed("node", "class"), "class", "left")
     grouped = grouped.withColumn("component", F.coalesce("component", "class"))
     least = grouped.filter("component is not null").groupBy("component").agg(F.min("owner").alias("least"))
-    component_id = F.coalesce("least", "owner")
-    named = lambda column: F.when(column != NO_ID, column)
-    return grouped.join(least, "component", "left").select(
-        named(F.col("owner")).alias(id_column), "mark", "n_shingles", named(component_id).alias("component_id"), (F.col("owner") == component_id).alias("kept")
+    return grouped.join(least, "component", "left").select("owner", "mark", "n_shingles", "component", F.coalesce("least", "owner").alias("component_id"))
+
+
+def near_duplicates(
+    documents: DataFrame, size: int = 5, similar: int = 80, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """Per row: id, mark, n_shingles, component_id and kept.
+
+    Words are compared with A-Z in lower case; shingles are ``size`` words, and a shorter text
+    is one shingle. ``component_id`` is the smallest id in the row's group and ``kept`` says
+    whether the row has it. A text without words has no shingles, is linked with nothing and
+    kept. Rows with a null id take part; their group's id comes from the others, and a group of
+    null ids only has a null component and is kept. ``mark`` is a hash of id and text that tells
+    rows with the same id apart.
+    """
+    named = lambda column: F.when(F.col(column) != NO_ID, F.col(column))
+    return _groups(documents, size, similar, id_column, text_column).select(
+        named("owner").alias(id_column), "mark", "n_shingles", named("component_id").alias("component_id"), (F.col("owner") == F.col("component_id")).alias("kept")
     )
 
 
 def drop_near_duplicates(documents: DataFrame, size: int = 5, similar: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The rows of ``documents`` with one row of each near-duplicate group, columns unchanged.
 
-    The row with the smallest id stays; among rows that share that id, one of them does.
+    The row with the smallest id stays; among rows of the group that share that id, one of them
+    does. Groups are told apart by their texts, so unrelated texts with one id or none all stay.
     Texts without words all stay, but for repeated rows.
     """
-    found = near_duplicates(documents, size, similar, id_column, text_column).filter("kept")
-    alone = F.when(F.col("n_shingles") == 0, F.col("mark")).otherwise(F.lit(0))
-    chosen = found.groupBy("component_id", alone.alias("alone")).agg(F.min("mark").alias("_mark")).select(
-        F.coalesce("component_id", F.lit(NO_ID)).alias("_owner"), "_mark"
-    )
+    found = _groups(documents, size, similar, id_column, text_column).filter("owner = component_id")
+    alone = F.when(F.col("component").isNull(), F.col("mark"))
+    chosen = found.groupBy("component", "owner", alone.alias("alone")).agg(F.min("mark").alias("_mark")).select(F.col("owner").alias("_owner"), "_mark")
     marked = documents.withColumns(
         {"_owner": F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID)), "_mark": F.xxhash64(id_column, text_column)}
     )

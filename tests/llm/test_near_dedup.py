@@ -74,6 +74,14 @@ def test_repeated_and_null_ids(spark):
     assert sorted(((r.doc_id, r.text) for r in drop_near_duplicates(frame).collect()), key=repr) == sorted([rows[0], rows[4], rows[5]], key=repr)
 
 
+def test_unrelated_texts_with_one_id_or_none_all_stay(spark):
+    first, second = "one text about trees and the birds that live in them", "another text on ships that cross the northern sea"
+    rows = [(None, first), (None, second), (None, second), (4, "a third text tells of bread and of salt"), (4, "the fourth text is about a long road home")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [(r.doc_id, r.text) for r in drop_near_duplicates(frame).collect()]
+    assert sorted(got, key=repr) == sorted([rows[0], rows[1], rows[3], rows[4]], key=repr)
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
