@@ -4,8 +4,9 @@ Latent states emit symbols: the most frequent words have one each, other words s
 their ending, and every text closes with an end symbol. A word of a class then has a share of it
 by its count in the training texts, so the probability covers every word, seen or not.
 
-Baum-Welch starts on a bounded sample. Then all training texts contribute: tasks compute expected
-counts and Spark adds them up. The scaled forward recursion gives the exact likelihood of a text.
+Baum-Welch runs over all training texts until their likelihood settles: tasks compute expected
+counts and Spark adds them up. Only its starting values come from a sample. The scaled forward
+recursion gives the exact likelihood of a text.
 
 Word counts cover all training texts. The counts of the most frequent words are few enough to send
 to every task; the others are looked up by a join.
@@ -27,8 +28,10 @@ from claimlens.llm.textwords import Words, mix, row_slices, split_words, text_by
 STATES = 8
 #: Words with a symbol of their own, classes of the others, words whose counts all tasks know.
 OWN, CLASSES, COMMON = 2000, 512, 100_000
-#: Texts of the starting sample and Baum-Welch rounds over it; rounds over all training texts.
-SAMPLE, SAMPLE_ROUNDS, FULL_ROUNDS = 2000, 8, 1
+#: Stretches of text that the starting values come from, and Baum-Welch rounds over them.
+SAMPLE, SAMPLE_ROUNDS = 2000, 8
+#: The likelihood has settled when a round adds less than this to the mean logarithm of a symbol.
+SETTLED = 1e-4
 #: Longer texts are trained on in stretches of this many symbols. Scores always run through.
 STRETCH = 1024
 #: Bytes of text handled at once.
@@ -85,43 +88,50 @@ def _symbols(vocabulary: Vocabulary, words: Words, row: np.ndarray) -> tuple[np.
 def forward(states: States, symbols: np.ndarray, first: np.ndarray, expect: bool = False):
     """Log-likelihood (base e) of each sequence; with ``expect`` also the expected counts.
 
-    Sequences run side by side, longest first, and drop out when they end.
+    Sequences run side by side, longest first, and drop out when they end. Symbols are laid out
+    by their place in the sequence, and states are rows, so each step works on whole stretches
+    of memory.
     """
     lengths = np.diff(first)
     order = np.argsort(-lengths, kind="stable")
     begin, sizes = first[:-1][order], lengths[order]
     steps = int(sizes[0]) if len(sizes) else 0
     active = np.searchsorted(-sizes, -np.arange(1, steps + 1), "right")
+    edges = np.append(0, np.cumsum(active))
+    emits, onward = np.ascontiguousarray(states.emits.T), np.ascontiguousarray(states.moves.T)
     logs = np.zeros(len(sizes))
-    kept = np.zeros((len(symbols), STATES)) if expect else None
-    scales = np.ones(len(symbols)) if expect else None
-    now = np.tile(states.start, (len(sizes), 1))
+    if expect:
+        kept, scales, laid = np.empty((STATES, len(symbols))), np.empty(len(symbols)), np.empty(len(symbols), np.int64)
+    now = np.repeat(states.start[:, None], len(sizes), axis=1)
     for step in range(steps):
         n = active[step]
-        at = begin[:n] + step
-        now = (now[:n] @ states.moves if step else now[:n]) * states.emits[symbols[at]]
-        scale = now.sum(1)
-        now /= scale[:, None]
+        at = symbols[begin[:n] + step]
+        now = (onward @ now[:, :n] if step else now[:, :n]) * emits.take(at, axis=1)
+        scale = now.sum(0)
+        now /= scale
         logs[:n] += np.log(scale)
         if expect:
-            kept[at], scales[at] = now, scale
+            a, b = edges[step], edges[step + 1]
+            kept[:, a:b], scales[a:b], laid[a:b] = now, scale, at
     out = np.zeros(len(sizes))
     out[order] = logs
     if not expect:
         return out
     moves = np.zeros((STATES, STATES))
-    back = np.ones((len(sizes), STATES))
+    back = np.ones((STATES, len(sizes)))
     for step in range(steps - 1, 0, -1):
-        n = active[step]
-        at = begin[:n] + step
-        ahead = states.emits[symbols[at]] * back[:n] / scales[at][:, None]
-        kept[at] *= back[:n]
-        moves += kept[at - 1].T @ ahead
-        back[:n] = ahead @ states.moves.T
-    if steps:
-        kept[begin] *= back
-    emits = np.stack([np.bincount(symbols, kept[:, s], SYMBOLS) for s in range(STATES)], 1)
-    return out, kept[begin].sum(0), moves * states.moves, emits
+        a, b = edges[step], edges[step + 1]
+        ahead = emits.take(laid[a:b], axis=1)
+        ahead *= back[:, : b - a]
+        ahead /= scales[a:b]
+        kept[:, a:b] *= back[:, : b - a]
+        before = edges[step - 1]
+        moves += kept[:, before : before + b - a] @ ahead.T
+        back[:, : b - a] = states.moves @ ahead
+    begun = edges[1] if steps else 0
+    kept[:, :begun] *= back[:, :begun]
+    counts = np.stack([np.bincount(laid, kept[s], SYMBOLS) for s in range(STATES)], 1)
+    return out, kept[:, :begun].sum(1), moves * states.moves, counts
 
 
 def improve(start: np.ndarray, moves: np.ndarray, emits: np.ndarray) -> States:
@@ -169,44 +179,71 @@ def _learn_vocabulary(counted: DataFrame, texts: int) -> Vocabulary:
     return Vocabulary(words[order], counts[order], own[order], logs, texts, tokens + texts, distinct + (texts > 0))
 
 
-def _sequences(vocabulary: Vocabulary, column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for _, _, words in _slices(column):
-        symbols, first = _symbols(vocabulary, words, _find(vocabulary, word_hashes(words)))
-        yield symbols, _stretches(first)
+def _encode(vocabulary: Vocabulary):
+    """Texts (text, mark) to the symbols of their stretches, two bytes each."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b, words in _slices(batch.column(0)):
+                symbols, first = _symbols(vocabulary, words, _find(vocabulary, word_hashes(words)))
+                cuts = _stretches(first)
+                text = np.searchsorted(first, cuts[:-1], "right") - 1
+                buffers = [None, pa.py_buffer((2 * cuts).astype(np.int64)), pa.py_buffer(symbols.astype(np.uint16))]
+                stretches = pa.Array.from_buffers(pa.large_binary(), len(text), buffers).cast(pa.binary())
+                yield pa.RecordBatch.from_arrays([batch.column(1)[a:b].take(pa.array(text)), stretches], names=["mark", "symbols"])
+
+    return run
+
 
+def _expected_counts(states: States, stretches: pa.Array) -> np.ndarray:
+    """Expected counts of start, moves and emissions in one row, and the log-likelihood."""
+    total = np.zeros(STATES + STATES**2 + SYMBOLS * STATES + 1)
+    data, offsets = text_bytes(stretches)
+    for a, b in row_slices(offsets):
+        symbols = np.frombuffer(data[offsets[a] : offsets[b]].tobytes(), np.uint16)
+        logs, start, moves, emits = forward(states, symbols, (offsets[a : b + 1] - offsets[a]) // 2, expect=True)
+        total += np.concatenate([start, moves.ravel(), emits.ravel(), [logs.sum()]])
+    return total
 
-def _expected(vocabulary: Vocabulary, states: States):
-    """Expected counts of a task's texts, one row for each parameter that gets any."""
+
+def _expected(states: States):
+    """Expected counts of a task's stretches, one row for each parameter that gets any."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(STATES + STATES**2 + SYMBOLS * STATES)
-        for batch in batches:
-            for symbols, first in _sequences(vocabulary, batch.column(0)):
-                _, start, moves, emits = forward(states, symbols, first, expect=True)
-                total += np.concatenate([start, moves.ravel(), emits.ravel()])
+        total = sum((_expected_counts(states, batch.column(0)) for batch in batches), np.zeros(1))
         found = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array(total[found])], names=["parameter", "value"])
 
     return run
 
 
+def _improved(total: np.ndarray) -> States:
+    a, b = STATES, STATES + STATES**2
+    return improve(total[:a], total[a:b].reshape(STATES, STATES), total[b:-1].reshape(SYMBOLS, STATES))
+
+
 def train_states(texts: DataFrame, vocabulary: Vocabulary) -> States:
-    """Baum-Welch over a column of texts: a bounded sample first, then all of them."""
+    """Baum-Welch over all texts (text, mark) until their likelihood settles.
+
+    A sample gives the starting values. It is drawn by ``mark``, so that copies of a text take no
+    larger part in it than in the whole.
+    """
     rng = np.random.default_rng(0)
     states = improve(np.ones(STATES), np.ones((STATES, STATES)) + 20 * np.eye(STATES), rng.random((SYMBOLS, STATES)) + 0.1)
-    sample = [r[0] for r in texts.orderBy(F.xxhash64("text")).limit(SAMPLE).collect()]
-    if not sample:
+    stretches = stored(texts.select("text", "mark").mapInArrow(_encode(vocabulary), "mark long, symbols binary"), "symbols")
+    sample = pa.array([bytes(r[0]) for r in stretches.orderBy(F.xxhash64("mark", "symbols")).limit(SAMPLE).select("symbols").collect()], pa.binary())
+    if not len(sample):
         return states
-    sequences = list(_sequences(vocabulary, pa.array(sample, pa.string())))
     for _ in range(SAMPLE_ROUNDS):
-        parts = [forward(states, symbols, first, expect=True)[1:] for symbols, first in sequences]
-        states = improve(*(sum(x) for x in zip(*parts, strict=True)))
-    for _ in range(FULL_ROUNDS):
-        total = np.zeros(STATES + STATES**2 + SYMBOLS * STATES)
-        for row in texts.mapInArrow(_expected(vocabulary, states), "parameter int, value double").groupBy("parameter").agg(F.sum("value")).collect():
+        states = _improved(_expected_counts(states, sample))
+    likelihood, gain = -np.inf, np.inf
+    while gain >= SETTLED * vocabulary.tokens:
+        total = np.zeros(STATES + STATES**2 + SYMBOLS * STATES + 1)
+        counted = stretches.select("symbols").mapInArrow(_expected(states), "parameter int, value double")
+        for row in counted.groupBy("parameter").agg(F.sum("value")).collect():
             total[row[0]] = row[1]
-        a, b = STATES, STATES + STATES**2
-        states = improve(total[:a], total[a:b].reshape(STATES, STATES), total[b:].reshape(SYMBOLS, STATES))
+        likelihood, gain = total[-1], total[-1] - likelihood
+        states = _improved(total)
     return states
 
 
@@ -256,11 +293,12 @@ def score_texts(documents: DataFrame, learns: Column, id_column: str = "doc_id",
     model's log10 probability of the text. A null text is an empty one: it has only its end.
     """
     text = F.coalesce(F.col(text_column), F.lit("")).alias("text")
-    taught = documents.filter(F.coalesce(learns, F.lit(False))).select(text)
+    mark = F.xxhash64(id_column, text_column).alias("mark")
+    taught = documents.filter(F.coalesce(learns, F.lit(False))).select(text, mark)
     counted = stored(taught.mapInArrow(_count, "word long, class int, times long").groupBy("word").agg(F.min("class").alias("class"), F.sum("times").alias("times")), "vocabulary")
     vocabulary = _learn_vocabulary(counted, taught.count())
     states = train_states(taught, vocabulary)
-    keyed = documents.select(F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID)).alias("owner"), F.xxhash64(id_column, text_column).alias("mark"), text)
+    keyed = documents.select(F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID)).alias("owner"), mark, text)
     scored = keyed.mapInArrow(
         _score(replace(vocabulary), states), "word long, owner long, mark long, whole int, n_tokens long, n_known long, base double, likely double"
     )

@@ -75,6 +75,25 @@ def test_likelihood_matches_direct_counts_and_beats_them(spark):
     assert markov_lm.score_texts(frame.limit(0), F.lit(True)).collect() == []
 
 
+def test_states_learn_from_all_texts_until_the_likelihood_settles(spark, monkeypatch):
+    """A sample of a few texts must not decide: one more round over all texts adds next to nothing."""
+    import numpy as np
+
+    monkeypatch.setattr(markov_lm, "SAMPLE", 5)
+    rng = random.Random(5)
+    rows = [(i, made_up_text(rng, rng.choice(list(SOUNDS)), rng.randint(5, 60))) for i in range(300)]
+    learned = {}
+    train = markov_lm.train_states
+    monkeypatch.setattr(markov_lm, "train_states", lambda texts, vocabulary: learned.setdefault("states", train(texts, learned.setdefault("vocabulary", vocabulary))))
+    markov_lm.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.lit(True))
+    states, vocabulary = learned["states"], learned["vocabulary"]
+    words = markov_lm.split_words(*markov_lm.text_bytes(markov_lm.pa.array([t for _, t in rows])), lower=True)
+    symbols, first = markov_lm._symbols(vocabulary, words, markov_lm._find(vocabulary, markov_lm.word_hashes(words)))
+    logs, *counts = markov_lm.forward(states, symbols, first, expect=True)
+    more = markov_lm.forward(markov_lm.improve(*counts), symbols, first)
+    assert np.sum(more) - np.sum(logs) < 2e-4 * len(symbols)
+
+
 def test_probabilities_of_all_words_sum_to_one():
     """One-word texts over a closed vocabulary: seen words, and one unseen word for each class."""
     import numpy as np
