@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.llm import language_id, markov_lm, near_dedup, nearest, packing, pieces, quality_net, quality_rules, substring_dedup, toxicity
+from claimlens.llm import decontamination, language_id, markov_lm, near_dedup, nearest, packing, pieces, quality_net, quality_rules, substring_dedup, toxicity
+from claimlens.llm.alignment import Alignment
 from claimlens.llm.training import fold, training_sample
 
 #: Labelled rows that a classifier learns from at most.
@@ -86,3 +87,13 @@ def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
 def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     """SentencePiece ids of each document, and whether they decode to it again."""
     return pieces.encode_texts(table(spark, folder, "documents"))
+
+
+def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """The words of each document that lie in ten-word passages of benchmark items."""
+    return decontamination.count_contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"), length=10)
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level BPE and of a SentencePiece model match in each document."""
+    return Alignment(table(spark, folder, "documents")).measures()
