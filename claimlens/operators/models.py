@@ -8,7 +8,7 @@ Newton step is a small linear solve. The covariance is (X'WX)^-1 at the final es
 standard errors, Wald tests and the coefficient covariance agree exactly.
 
 A column that is constant within a sample cannot be estimated next to the intercept and is
-left out of that sample's fit. A Newton step that lowers the likelihood is halved until it
+left out of that sample's fit, and so is one that follows from the columns before it. A Newton step that lowers the likelihood is halved until it
 does not, so a fit never walks away from its best point. A fit whose likelihood stops
 improving while its coefficients keep moving is reported as separated.
 """
@@ -40,6 +40,9 @@ NO_GAIN = 1e-6
 # ... and if it still moves a row's log odds by this much, the coefficient has no finite value.
 RUNAWAY = 0.1
 
+# Share of a column's sum of squares that the columns before it must leave unexplained.
+OWN_SHARE = 1e-10
+
 
 @dataclass
 class LogitFit:
@@ -57,7 +60,9 @@ class LogitFit:
     iterations: int
     converged: bool
     separated: bool
+    # Terms left out because they are constant or, also in ``dependent``, follow from others.
     dropped: list[str] = field(default_factory=list)
+    dependent: list[str] = field(default_factory=list)
     # min, first quartile, median, third quartile and max of the deviance residuals.
     residual_summary: tuple[float, ...] = ()
 
@@ -166,6 +171,18 @@ def _solve(h: np.ndarray, g: np.ndarray) -> tuple[np.ndarray, bool]:
         return np.linalg.lstsq(h, g, rcond=None)[0], False
 
 
+def _dependent_columns(h: np.ndarray) -> list[int]:
+    """Columns that are linear combinations of the ones before them, from X'WX."""
+    kept: list[int] = []
+    for j in range(len(h)):
+        scale = np.sqrt(np.diag(h)[kept])
+        inner, cross = h[np.ix_(kept, kept)] / np.outer(scale, scale), h[kept, j] / scale
+        own = h[j, j] - (cross @ np.linalg.solve(inner, cross) if kept else 0.0)
+        if own > OWN_SHARE * h[j, j]:
+            kept.append(j)
+    return [j for j in range(len(h)) if j not in kept]
+
+
 def _invert(h: np.ndarray) -> np.ndarray:
     try:
         return np.linalg.inv(h)
@@ -232,6 +249,7 @@ def _fit_persisted(data, spec, sample_col, max_iter, step_tol) -> dict[str, Logi
     profile = {r[sample_col]: r for r in data.groupBy(sample_col).agg(*profile_aggs).collect()}
 
     active: dict[str, list[int]] = {}
+    dependent: dict[str, list[int]] = {}
     betas: dict[str, np.ndarray] = {}
     for sample, r in profile.items():
         keep = [i for i in range(len(columns)) if r[f"mn{i}"] is not None and r[f"mn{i}"] != r[f"mx{i}"]]
@@ -270,6 +288,11 @@ def _fit_persisted(data, spec, sample_col, max_iter, step_tol) -> dict[str, Logi
                 st.update(done=True, converged=False, separated=True)
                 continue
             st["halvings"] = 0
+            if s not in dependent:
+                first = [0] + [i + 1 for i in active[s]]
+                dependent[s] = [first[j] - 1 for j in _dependent_columns(h_full[np.ix_(first, first)]) if j]
+                active[s] = [i for i in active[s] if i not in dependent[s]]
+                betas[s] = np.zeros(len(active[s]) + 1)
             st["accepted"] = betas[s].copy()
             idx = [0] + [i + 1 for i in active[s]]
             h = h_full[np.ix_(idx, idx)]
@@ -315,6 +338,7 @@ def _fit_persisted(data, spec, sample_col, max_iter, step_tol) -> dict[str, Logi
             converged=st["converged"],
             separated=st["separated"] or pos == 0 or pos == n,
             dropped=[terms_all[i] for i in range(len(columns)) if i not in idx],
+            dependent=[terms_all[i] for i in dependent.get(s, [])],
         )
     return fits
 

@@ -104,3 +104,36 @@ def applicant_sector_litigation(cohort: DataFrame, links: DataFrame, persons: Da
         )
         .withColumn("litigation_rate", F.col("litigated") / F.col("patents"))
     )
+
+
+def held_publications(person_links: DataFrame, persons: DataFrame) -> DataFrame:
+    """Distinct (doc_std_name_id, pat_publn_id) pairs: who holds which publication.
+
+    An applicant is everyone with one standardised name. Variants of a name merge here, before
+    anything is counted, so a large applicant's many records add no rows later.
+    """
+    applicants = person_links.filter(F.col("applt_seq_nr") != 0).select("person_id", "pat_publn_id").distinct()
+    return applicants.join(persons.select("person_id", "doc_std_name_id"), "person_id").select("doc_std_name_id", "pat_publn_id").distinct()
+
+
+def applicant_names(persons: DataFrame) -> DataFrame:
+    """Each standardised name with the spelling of its first person record."""
+    first = F.min(F.struct("person_id", "person_name"))
+    return persons.groupBy("doc_std_name_id").agg(first.alias("first")).select("doc_std_name_id", F.col("first.person_name").alias("name"))
+
+
+def applicant_portfolios(cohort: DataFrame, forward_counts: DataFrame, held: DataFrame, names: DataFrame, sentinel) -> DataFrame:
+    """The cohort patents of every applicant: how many, litigated, cited and from when to when."""
+    patents = cohort.join(forward_counts, "pat_publn_id", "left").select(
+        "pat_publn_id", "litigated", F.coalesce("fwd_cit", F.lit(0)).alias("fwd_cit"), F.when(F.col("publn_date") != F.lit(sentinel), F.col("publn_date")).alias("granted")
+    )
+    owned = held.join(patents, "pat_publn_id").groupBy("doc_std_name_id").agg(
+        F.count("*").alias("patents"),
+        F.count_if(F.col("litigated") == 1).alias("litigated"),
+        F.avg("fwd_cit").alias("mean_fwd_cit"),
+        F.min("granted").alias("first_grant"),
+        F.max("granted").alias("last_grant"),
+    )
+    return owned.join(names, "doc_std_name_id").select(
+        "doc_std_name_id", "name", "patents", "litigated", (F.col("litigated") / F.col("patents")).alias("litigation_rate"), "mean_fwd_cit", "first_grant", "last_grant"
+    )

@@ -14,6 +14,7 @@ from claimlens.functions.distributions import chi2_upper_tail
 from claimlens.functions.expressions import significance_stars
 from claimlens.operators import features as feat
 from claimlens.operators import models as mdl
+from claimlens.operators.ranking import area_under_curve
 from claimlens.session import ensure_checkpoint_dir
 
 SAMPLES = ("before", "after", "pooled")
@@ -28,6 +29,11 @@ STABILITY_SCHEMA = T.StructType([
     T.StructField("separated", T.BooleanType()),
 ])
 
+FORECAST_SCHEMA = T.StructType(
+    [T.StructField(c, T.LongType()) for c in ("train_patents", "train_litigated", "test_patents", "test_litigated")]
+    + [T.StructField(c, T.DoubleType()) for c in ("expected_litigated", "brier", "auc")]
+)
+
 log = logging.getLogger(__name__)
 
 
@@ -236,6 +242,26 @@ class LitigationModel:
         )
         return wide.orderBy("term_order").drop("term_order")
 
+    def forecast(self, train: str, test: str) -> DataFrame:
+        """One row on how well the fit of sample ``train`` foretells litigation in ``test``.
+
+        Expected cases, Brier score and area under the curve are null if the fit has no unique
+        finite maximum, and the area also if ``test`` lacks either outcome.
+        """
+        fit = mdl.fit_logits(self.design.filter(F.col("sample") == train), self.spec, pin=False, residuals=False).get(train)
+        later = self.design.filter(F.col("sample") == test)
+        row = {"train_patents": fit.n if fit else 0, "train_litigated": fit.positives if fit else 0}
+        unique = fit is not None and fit.converged and not fit.separated and not fit.dependent
+        p = mdl.fitted_probability(fit) if unique else F.lit(None).cast("double")
+        miss = p - F.col("litigated")
+        row["test_patents"], row["test_litigated"], expected, row["brier"] = later.agg(
+            F.count("*"), F.coalesce(F.sum("litigated"), F.lit(0)), F.sum(p), F.avg(miss * miss)
+        ).first()
+        row["expected_litigated"] = (expected or 0.0) if unique else None
+        scored = later.select("litigated", mdl.linear_predictor(fit).alias("eta")) if unique else None
+        row["auc"] = area_under_curve(scored, "eta", "litigated") if unique else None
+        return mdl.rows_to_frame(self.spark, [row], FORECAST_SCHEMA)
+
     def risk_scores(self, sample: str = "pooled") -> DataFrame:
         fit = self.fits[sample]
         return self.design.filter(F.col("sample") == sample).select(

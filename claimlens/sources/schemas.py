@@ -1,4 +1,4 @@
-"""Declared schemas of the ten patent source tables.
+"""Declared schemas of the patent source tables.
 
 Each source is read under its declared ``StructType`` so that a producer changing a type is
 caught at the scan instead of silently changing results downstream.
@@ -105,6 +105,13 @@ COUNTRY_CONTINENT = _struct(
     ("continent", S),
 )
 
+LITIGATION_CASES = _struct(
+    ("case_id", L),
+    ("appln_id", L),
+    ("case_filing_date", D),
+    ("court", S),
+)
+
 SOURCES: dict[str, T.StructType] = {
     "applications": APPLICATIONS,
     "publications": PUBLICATIONS,
@@ -117,3 +124,6 @@ SOURCES: dict[str, T.StructType] = {
     "litigation": LITIGATION,
     "country_continent": COUNTRY_CONTINENT,
 }
+
+#: Tables that only some studies need; a source folder may lack them.
+FURTHER_SOURCES: dict[str, T.StructType] = {"litigation_cases": LITIGATION_CASES}

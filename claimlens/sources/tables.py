@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from claimlens.sources.schemas import SOURCES
+from claimlens.sources.schemas import FURTHER_SOURCES, SOURCES
 
 
 class SchemaMismatch(ValueError):
@@ -37,7 +37,7 @@ def read_source(spark: SparkSession, path: str, name: str, verify: bool = False)
 
     With ``verify`` the file's own schema is compared first, which costs a footer read.
     """
-    declared = SOURCES[name]
+    declared = (SOURCES | FURTHER_SOURCES)[name]
     if verify:
         check_schema(name, spark.read.parquet(path).schema, declared)
     return spark.read.schema(declared).parquet(path)
@@ -46,8 +46,9 @@ def read_source(spark: SparkSession, path: str, name: str, verify: bool = False)
 class PatentSources:
     """Named source tables of one database edition."""
 
-    def __init__(self, spark: SparkSession, frames: Mapping[str, DataFrame]):
+    def __init__(self, spark: SparkSession, frames: Mapping[str, DataFrame], folder: str | None = None):
         self.spark = spark
+        self._folder = folder
         self._frames = dict(frames)
 
     @classmethod
@@ -56,13 +57,13 @@ class PatentSources:
         frames = {
             name: read_source(spark, f"{folder}/{name}.parquet", name, verify) for name in SOURCES
         }
-        return cls(spark, frames)
+        return cls(spark, frames, folder)
 
     @classmethod
     def from_frames(cls, spark: SparkSession, **frames: DataFrame) -> "PatentSources":
         """Sources from DataFrames; tables not given are empty with the declared schema."""
         full = {}
-        for name, schema in SOURCES.items():
+        for name, schema in (SOURCES | FURTHER_SOURCES).items():
             df = frames.get(name)
             if df is None:
                 df = spark.createDataFrame([], schema)
@@ -111,6 +112,13 @@ class PatentSources:
     def litigation(self) -> DataFrame:
         return self._frames["litigation"]
 
+    @property
+    def litigation_cases(self) -> DataFrame:
+        """Read when first asked for: not every source folder has this table."""
+        if "litigation_cases" not in self._frames:
+            self._frames["litigation_cases"] = read_source(self.spark, f"{self._folder}/litigation_cases.parquet", "litigation_cases")
+        return self._frames["litigation_cases"]
+
     @property
     def country_continent(self) -> DataFrame:
         return self._frames["country_continent"]

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from claimlens.sources.schemas import SOURCES
+from claimlens.sources.schemas import FURTHER_SOURCES, SOURCES
 
 
 def duck_connection(folder: str):
@@ -13,7 +13,7 @@ def duck_connection(folder: str):
     import duckdb
 
     con = duckdb.connect()
-    for name in SOURCES:
+    for name in SOURCES | FURTHER_SOURCES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return con
 
