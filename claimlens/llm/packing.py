@@ -25,7 +25,7 @@ from claimlens.llm.textwords import row_slices, text_bytes
 from claimlens.llm.wordtokens import word_tokenizer
 
 #: Bytes of text tokenized at once.
-TEXT_BYTES = 1 << 22
+TEXT_BYTES = 1 << 20
 #: Pieces of a shard, about.
 SHARD = 4096
 ISLANDS, EPOCHS, POPULATION, CHILDREN = 2, 2, 4, 8

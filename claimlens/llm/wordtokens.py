@@ -12,20 +12,32 @@ from functools import lru_cache
 import numpy as np
 import regex
 
-from claimlens.llm.textwords import split_words, word_hashes
+from claimlens.llm.textwords import Words, split_words, word_hashes
 
 #: How the tokenizer splits a word into parts after lower-casing it.
 PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
-#: Words that go to the tokenizer whole: special tokens, control characters and, as UTF-8, white
-#: space outside ASCII may hide in them.
-WHOLE = regex.compile(
-    rb"<\||[\x1c-\x1f]|\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80"
-)
+#: White space outside ASCII begins with these bytes of UTF-8, as some other characters do.
+SPACE_HEADS = (0xC285, 0xC2A0, 0xE19A, 0xE280, 0xE281, 0xE380)
 #: Words and parts remembered at most, which bounds a worker's memory.
 KNOWN = 600_000
 END = "</w>"
 
 
+def odd_words(words: Words) -> np.ndarray:
+    """Which words go to the tokenizer whole: special tokens, control characters or white space
+    outside ASCII may hide in them."""
+    data = words.data
+    pairs = (data[:-1].astype(np.uint16) << 8) | data[1:]
+    odd = (data >= 0x1C) & (data <= 0x1F)
+    for pair in (0x3C7C, *SPACE_HEADS):  # the first is <|
+        odd[:-1] |= pairs == pair
+    out = np.zeros(len(words.starts), bool)
+    at = np.flatnonzero(odd)
+    if len(words.starts):
+        out[np.maximum(np.searchsorted(words.starts, at, "right") - 1, 0)] = True
+    return out
+
+
 class _Table:
     """Names mapped to runs of ids in one flat array."""
 
@@ -72,15 +84,19 @@ class WordTokenizer:
                 flat, stops = np.concatenate(found), np.cumsum([len(f) for f in found])
             self.parts.add(chunk, flat, np.diff(stops, prepend=0))
 
-    def _learn_words(self, words: list[bytes]) -> None:
-        whole = {w for w in words if WHOLE.search(w)}
+    def _learn_words(self, words: list[bytes], odd: set[bytes]) -> None:
+        whole = [w for w in words if w in odd] if odd else []
         for word in whole:
             ids = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, np.int32)
             self.words.add([word], ids, np.array([len(ids)]))
-        words = [w for w in words if w not in whole]
+        words = [w for w in words if w not in odd] if odd else words
         if not words:
             return
-        plain = self.tokenizer.normalizer.normalize_str(b" ".join(words).decode()).split(" ")
+        # Normalizing lower-cases ASCII words and nothing else.
+        ascii_, other = [w for w in words if w.isascii()], [w for w in words if not w.isascii()]
+        words, plain = ascii_ + other, b" ".join(ascii_).lower().decode().split(" ") if ascii_ else []
+        if other:
+            plain += self.tokenizer.normalizer.normalize_str(b" ".join(other).decode()).split(" ")
         split = [[w] if w.isalpha() else PARTS.findall(w) for w in plain]
         flat = [p for parts in split for p in parts]
         if len(self.parts.index) > KNOWN:
@@ -106,7 +122,8 @@ class WordTokenizer:
             self.words = _Table()
         new = [w for w in distinct if w not in self.words.index]
         if new:
-            self._learn_words(new)
+            odd = odd_words(words)[first]
+            self._learn_words(new, {distinct[i] for i in np.flatnonzero(odd).tolist()})
         rows = np.fromiter(map(self.words.index.__getitem__, distinct), np.int64, len(distinct))
         ids, lengths = self.words.ids(rows[back])
         return ids, np.concatenate([[0], np.cumsum(lengths)])[words.first]
