@@ -32,9 +32,11 @@ from claimlens.llm.stored import stored
 from claimlens.llm.textwords import Words, row_slices, text_bytes, word_hashes
 
 #: Bytes of text whose pairs are counted together before they are shuffled.
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 21
 #: Units remembered at most, which bounds a worker's memory.
-KNOWN = 300_000
+KNOWN = 200_000
+#: New units encoded at once.
+LEARNED = 10_000
 #: Parts over which the documents of one text are spread when its measures are joined.
 SPREAD = 64
 #: White space outside ASCII as UTF-8: a blank after one of these starts no unit.
@@ -135,8 +137,8 @@ class Aligner:
         if len(self.names) > KNOWN:
             self.forget()
         new = [u for u in distinct if u not in self.rows]
-        if new:
-            self.learn(new)
+        for at in range(0, len(new), LEARNED):
+            self.learn(new[at : at + LEARNED])
         return np.fromiter(map(self.rows.__getitem__, distinct), np.int64, len(distinct))[back]
 
 
