@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlens.llm.components import connected_components
-from claimlens.llm.stored import stored
+from claimlens.llm.stored import stored, unused_names
 from claimlens.llm.textwords import mix, row_slices, sequence_hashes, split_words, text_bytes, word_hashes
 
 #: Hashes that a sketch retains.
@@ -264,14 +264,13 @@ def drop_near_duplicates(documents: DataFrame, size: int = 5, similar: int = 80,
     """
     found = _groups(documents, size, similar, id_column, text_column).filter("owner = component_id")
     alone = F.when(F.col("component").isNull(), F.col("mark"))
-    chosen = found.groupBy("component", "owner", alone.alias("alone")).agg(F.min("mark").alias("_mark")).select(F.col("owner").alias("_owner"), "_mark")
-    marked = documents.withColumns(
-        {"_owner": F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID)), "_mark": F.xxhash64(id_column, text_column)}
-    )
-    one = Window.partitionBy("_owner", "_mark").orderBy("_owner")
+    owner, mark, row = unused_names(documents, "owner", "mark", "row")
+    chosen = found.groupBy("component", "owner", alone.alias("alone")).agg(F.min("mark").alias(mark)).select(F.col("owner").alias(owner), mark)
+    marked = documents.withColumns({owner: F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID)), mark: F.xxhash64(id_column, text_column)})
+    one = Window.partitionBy(owner, mark).orderBy(owner)
     return (
-        marked.join(chosen, ["_owner", "_mark"], "left_semi")
-        .withColumn("_row", F.row_number().over(one))
-        .filter("_row = 1")
+        marked.join(chosen, [owner, mark], "left_semi")
+        .withColumn(row, F.row_number().over(one))
+        .filter(F.col(row) == 1)
         .select(*documents.columns)
     )

@@ -19,6 +19,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -56,17 +57,20 @@ class PieceModel:
             self.raw[i] = bytes([value])
         self.words, self.pairs = _Table(), {}
 
-    def encode(self, text: str) -> np.ndarray:
-        """Ids of a text that starts where a word starts."""
-        words = WORD.findall(" " + text)
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of texts that start where a word starts, one after another, and where each begins."""
+        split = [WORD.findall(" " + text) if text else [] for text in texts]
+        words = list(chain.from_iterable(split))
         if len(self.words.index) > KNOWN:
             self.words = _Table()
         new = [w for w in dict.fromkeys(words) if w not in self.words.index]
         if new:
             found = self.model.encode([w[1:] for w in new], num_threads=1)  # the model adds the first blank itself
-            found = [ids if w != " " else [self.ids[SPACE]] for w, ids in zip(new, found, strict=True)] if text else found
-            self.words.add(new, np.array([i for ids in found for i in ids], np.int32), np.array([len(ids) for ids in found]))
-        return self.words.ids(np.fromiter(map(self.words.index.__getitem__, words), np.int64, len(words)))[0]
+            found = [ids or [self.ids[SPACE]] for ids in found]
+            self.words.add(new, np.fromiter(chain.from_iterable(found), np.int32), np.array([len(ids) for ids in found]))
+        ids, lengths = self.words.ids(np.fromiter(map(self.words.index.__getitem__, words), np.int64, len(words)))
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        return ids, ends[np.concatenate([[0], np.cumsum([len(w) for w in split])]).astype(np.int64)]
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The UTF-8 text of ids, without the blank that encoding puts in front."""
@@ -171,7 +175,7 @@ class Chunk:
             found = self.model.search(self.text, self.begin, first)
             goal, after = next(iter(self._from(entry, first, found).items()))
             walk(after, goal, found)
-        middle = self.model.encode(self.text[first + 1 : last].replace(SPACE, " ")) if last > first else np.zeros(0, np.int32)
+        middle = self.model.encode([self.text[first + 1 : last].replace(SPACE, " ")])[0] if last > first else np.zeros(0, np.int32)
         head, out = out, []
         found = self.model.search(self.text, last, self.end)
         walk(next(t for t in self.model.starting(self.text, last) if exit_ in found[t]), exit_, found)
@@ -209,10 +213,10 @@ def encode_texts(documents: DataFrame, path: str | None = None, giant: int = GIA
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch[at : at + 256]
-                found = [model.encode(t) if t else np.zeros(0, np.int32) for t in part.column(1).to_pylist()]
-                same = [model.decode(ids) == t.encode() for ids, t in zip(found, part.column(1).to_pylist(), strict=True)]
-                offsets = np.concatenate([[0], np.cumsum([len(f) for f in found])]).astype(np.int32)
-                ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(found)))
+                texts = part.column(1).to_pylist()
+                flat, at_ids = model.encode(texts)
+                same = [model.decode(flat[x:y]) == t.encode() for t, x, y in zip(texts, at_ids[:-1], at_ids[1:], strict=True)]
+                ids = pa.ListArray.from_arrays(pa.array(at_ids.astype(np.int32)), pa.array(flat))
                 yield pa.RecordBatch.from_arrays([part.column(0), ids, pa.array(same)], names=["owner", "ids", "restored"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

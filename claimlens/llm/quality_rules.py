@@ -10,14 +10,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimlens.llm.stored import unused_names
+
 BLANKS = r"[\x20\x09-\x0D]"
 SYMBOLS = r"[#*$%&|<>]"
 
-#: A line fails if it has one of these: phrases of legal notes, banners and page furniture.
+#: A short line fails if it has one of these, as whole words: phrases of legal notes, banners and
+#: page furniture in English, French, German and Spanish.
 BOILERPLATE = (
-    r"(?i)all rights reserved|privacy policy|terms of (use|service)|cookie|enable javascript|click here|"
-    r"sign up|log in|subscribe|newsletter|licensed under|copyright|lorem ipsum|read more|share this"
+    r"(?iu)(?<![\p{L}\p{N}])(?:"
+    r"all rights reserved|privacy policy|terms of (?:use|service)|cookie (?:policy|settings)|(?:uses?|accept(?: all)?) cookies|"
+    r"enable javascript|click here|sign up|log in|subscribe (?:to|now)|our newsletter|licensed under|copyright (?:©|\(c\)|\d{4})|"
+    r"lorem ipsum|read more|share this|"
+    r"tous droits réservés|politique de confidentialité|conditions d['’]utilisation|cliquez ici|inscrivez-vous|se connecter|lire la suite|"
+    r"alle rechte vorbehalten|datenschutzerklärung|nutzungsbedingungen|hier klicken|jetzt anmelden|weiterlesen|"
+    r"todos los derechos reservados|política de privacidad|términos de uso|haga clic aquí|iniciar sesión|leer más"
+    r")(?![\p{L}\p{N}])"
 )
+#: A longer line is prose that mentions such a phrase.
+BOILERPLATE_CHARS = 120
 #: Separators of menu entries, with blanks around them.
 NAVIGATION = r"(^|\s)[|>»•·](\s[^|>»•·]*\s[|>»•·])(\s|$)"
 #: A mark that can end a sentence or a clause, with quotes or brackets after it.
@@ -69,7 +80,7 @@ def _repeated_words(words: Column) -> Column:
 def failed_line(line: Column) -> Column:
     """Whether a line with words fails one of the line rules."""
     unfinished = ~line.rlike(SENTENCE_END) & (F.size(F.split(line, BLANKS + "+", PROSE_WORDS)) < PROSE_WORDS)
-    return line.rlike(BOILERPLATE) | line.rlike(NAVIGATION) | line.rlike(NOISE) | unfinished
+    return ((F.length(line) < BOILERPLATE_CHARS) & line.rlike(BOILERPLATE)) | line.rlike(NAVIGATION) | line.rlike(NOISE) | unfinished
 
 
 def clean_lines(
@@ -77,7 +88,7 @@ def clean_lines(
 ) -> DataFrame:
     """All columns of ``documents`` plus a struct ``quality``.
 
-    Its fields: n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, lost_chars,
+    A column of that name in ``documents`` gives way to it. Its fields: n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, lost_chars,
     base_failed, kept, and clean_text, the text without its failed lines. A null text counts as
     empty, has a null clean_text and fails. A line that says the same as an earlier one counts
     in n_dup_lines but stays.
@@ -100,20 +111,21 @@ def clean_lines(
             F.array_join(F.filter(x, lambda line: ~failed_line(line)), "\n").alias("clean_text"),
         )
 
-    measured = documents.withColumns({"_words": _with(words, by_words), "_lines": _with(lines, by_lines)})
-    base_failed = (F.col("_words.n_words") < min_words) | (
-        100 * F.col("_words.n_repeat_words") > MAX_REPEATED_PERCENT * F.col("_words.n_words")
+    w, x = unused_names(documents, "words", "lines")
+    measured = documents.withColumns({w: _with(words, by_words), x: _with(lines, by_lines)})
+    base_failed = (F.col(f"{w}.n_words") < min_words) | (
+        100 * F.col(f"{w}.n_repeat_words") > MAX_REPEATED_PERCENT * F.col(f"{w}.n_words")
     )
-    lost = F.col("_lines.line_chars") - F.length(F.regexp_replace("_lines.clean_text", "\n", ""))
+    lost = F.col(f"{x}.line_chars") - F.length(F.regexp_replace(f"{x}.clean_text", "\n", ""))
     quality = F.struct(
-        "_words.n_words",
-        "_words.word_chars",
+        f"{w}.n_words",
+        f"{w}.word_chars",
         F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
-        "_lines.n_dup_lines",
-        "_words.n_repeat_words",
+        f"{x}.n_dup_lines",
+        f"{w}.n_repeat_words",
         lost.cast("long").alias("lost_chars"),
         base_failed.alias("base_failed"),
-        (~base_failed & (100 * lost <= max_lost_percent * F.col("_lines.line_chars"))).alias("kept"),
-        F.when(F.col(text_column).isNotNull(), F.col("_lines.clean_text")).alias("clean_text"),
+        (~base_failed & (100 * lost <= max_lost_percent * F.col(f"{x}.line_chars"))).alias("kept"),
+        F.when(F.col(text_column).isNotNull(), F.col(f"{x}.clean_text")).alias("clean_text"),
     )
-    return measured.select(*[F.col(f"`{c}`") for c in documents.columns], quality.alias("quality"))
+    return measured.select(*[F.col(f"`{c}`") for c in documents.columns if c.lower() != "quality"], quality.alias("quality"))

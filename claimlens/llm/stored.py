@@ -17,3 +17,14 @@ def stored(frame: DataFrame, label: str) -> DataFrame:
     folder = fresh_folder(spark, label)
     frame.write.parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
+
+
+def unused_names(frame: DataFrame, *names: str) -> list[str]:
+    """``names`` with leading underscores until ``frame`` has no column called so."""
+    taken = {c.lower() for c in frame.columns}
+    out = []
+    for name in names:
+        while name in taken:
+            name = f"_{name}"
+        out.append(name)
+    return out

@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimlens.llm.stored import unused_names
 from claimlens.llm.textwords import mix, row_slices, sequence_hashes, split_words, text_bytes, word_hashes
 
 #: Words whose hash orders the windows' minimisers.
@@ -333,9 +334,8 @@ def remove_repeats(
 ) -> DataFrame:
     """``documents`` with repeated passages cut from their texts; rows and other columns stay."""
     spans = repeated_spans(_keyed(documents, id_column, text_column), length, crowded)
-    marked = documents.withColumns(
-        {"_owner": F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID)), "_mark": F.xxhash64(id_column, text_column)}
-    )
-    found = marked.join(spans.select(F.col("owner").alias("_owner"), F.col("mark").alias("_mark"), F.col("spans").alias("_spans")), ["_owner", "_mark"], "left")
-    cut = F.arrow_udf(_cut, "string")(F.col(text_column), F.col("_spans"))
+    names = unused_names(documents, "owner", "mark", "spans")
+    marked = documents.withColumns({names[0]: F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID)), names[1]: F.xxhash64(id_column, text_column)})
+    found = marked.join(spans.toDF(*names), names[:2], "left")
+    cut = F.arrow_udf(_cut, "string")(F.col(text_column), F.col(names[2]))
     return found.withColumn(text_column, cut).select(*documents.columns)

@@ -110,7 +110,7 @@ def _plain(word: str) -> str:
 class Scorer:
     """Scores texts with a lexicon of weighted stems."""
 
-    KNOWN = 400_000  # words remembered at most
+    KNOWN = 150_000  # words remembered at most
 
     def __init__(self, stems: dict[str, float]):
         self.stems = stems

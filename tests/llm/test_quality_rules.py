@@ -34,5 +34,21 @@ def test_counts_and_verdict(spark):
     assert next(r for r in found if r.doc_id == 10).quality.clean_text == prose
 
 
+def test_phrases_fail_short_lines_of_their_own_only(spark):
+    prose = [" ".join(f"word{(i * 13 + k) ** 2}" for k in range(14)) + "." for i in range(8)]
+    stay = ["They made a design update in May.", "A catalog in every blog in town.", "She baked a cookie.", "A copyright is a right.", " ".join(f"other{k ** 3}" for k in range(40)) + " Click here for cookie settings."]
+    fail = ["All rights reserved.", "Tous droits réservés.", "Alle Rechte vorbehalten.", "Todos los derechos reservados.", "This site uses cookies.", "Please log in."]
+    rows = [(i, "\n".join([*prose, line])) for i, line in enumerate(stay + fail)] + [(100, " ".join(prose) + " A design update for our cookie policy.")]
+    found = {r.doc_id: r.quality for r in clean_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [found[i].lost_chars > 0 for i in range(len(stay + fail))] == [False] * len(stay) + [True] * len(fail)
+    assert all(q.kept for q in found.values())
+
+
+def test_columns_with_the_same_names_as_the_operators_own(spark):
+    frame = spark.createDataFrame([(1, "a b.", 5, 6, 7)], "doc_id long, text string, quality int, words int, _lines int")
+    row = clean_lines(frame).first()
+    assert (row.words, row["_lines"], row.quality.n_words) == (6, 7, 2)
+
+
 def test_empty_table(spark):
     assert clean_lines(spark.createDataFrame([], "doc_id long, text string")).collect() == []

@@ -47,12 +47,12 @@ def made_up_rows():
 @pytest.mark.parametrize("crowded", [400, 3])
 def test_every_repeated_window_is_removed_and_nothing_else(spark, crowded):
     rows = made_up_rows()
-    frame = spark.createDataFrame([(i, t, "x", 1) for i, t in rows], "doc_id long, text string, owner string, start int").repartition(5)
+    frame = spark.createDataFrame([(i, t, "x", 1) for i, t in rows], "doc_id long, text string, owner string, _mark int").repartition(5)
     got = count_repeats(frame, crowded=crowded).collect()
     want = direct(rows, 35)
     assert sorted(map(tuple, got), key=repr) == want
     cut = remove_repeats(frame, crowded=crowded)
-    assert cut.columns == frame.columns
+    assert cut.columns == frame.columns and {(r.owner, r["_mark"]) for r in cut.collect()} == {("x", 1)}
     digest = lambda text: hashlib.sha256(b" ".join((text or "").encode().split())).hexdigest()
     assert sorted(((r.doc_id, digest(r.text)) for r in cut.collect()), key=repr) == sorted(((w[0], w[3]) for w in want), key=repr)
 
