@@ -19,7 +19,7 @@ PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]
 #: White space outside ASCII begins with these bytes of UTF-8, as some other characters do.
 SPACE_HEADS = (0xC285, 0xC2A0, 0xE19A, 0xE280, 0xE281, 0xE380)
 #: Words and parts remembered at most, which bounds a worker's memory.
-KNOWN = 600_000
+KNOWN = 400_000
 END = "</w>"
 
 
