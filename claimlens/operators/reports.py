@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from claimlens.config import DEFAULT
 from claimlens.functions.breaks import RoundBreaks
+from claimlens.session import ensure_checkpoint_dir
 
 
 def yearly_grants(all_office_grants: DataFrame) -> DataFrame:
@@ -38,7 +39,9 @@ def country_map_classes(
     The two extremes of the frequencies are the only numbers that reach the driver; the
     classes are then computed per row with literal break parameters.
     """
-    known = frequency.join(lookup.select(F.col("iso2").alias(code)), code, "left_semi")
+    ensure_checkpoint_dir(frequency.sparkSession)
+    # One row per country, kept so that extremes and classes come from one pass over the cohort.
+    known = frequency.join(lookup.select(F.col("iso2").alias(code)), code, "left_semi").checkpoint(eager=True)
     extent = known.agg(F.min("freq").alias("lo"), F.max("freq").alias("hi")).first()
     if extent is None or extent["lo"] is None:
         return known.select(

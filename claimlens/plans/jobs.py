@@ -369,7 +369,7 @@ def country_map_classes(spark: SparkSession, source_folder: str, cells: int = 7)
 
 
 def continent_frequency(spark: SparkSession, source_folder: str) -> DataFrame:
-    analysis = _study(spark, source_folder).analysis
+    analysis = _study(spark, source_folder).without_citations().analysis
     return geo.frequency_table(analysis, "continent", include_null=True, name="patents")
 
 
@@ -427,7 +427,7 @@ def study_sample(
 
 def period_sizes(spark: SparkSession, source_folder: str, cut: dt.date = DEFAULT.period_cut) -> DataFrame:
     """Patents of the study sample filed before and after the cut date."""
-    return feat.period_sizes(_study(spark, source_folder).sample, cut)
+    return feat.period_sizes(_study(spark, source_folder).without_citations().sample, cut)
 
 
 def model_design_rows(spark: SparkSession, source_folder: str) -> DataFrame:
@@ -435,7 +435,7 @@ def model_design_rows(spark: SparkSession, source_folder: str) -> DataFrame:
 
 
 def litigated_filing_extremes(spark: SparkSession, source_folder: str) -> DataFrame:
-    litigated = _study(spark, source_folder).analysis.filter(F.col("litigated") == 1).select(
+    litigated = _study(spark, source_folder).without_citations().analysis.filter(F.col("litigated") == 1).select(
         "pat_publn_id", "appln_filing_date"
     )
     parts = [
@@ -615,8 +615,13 @@ def grant_trend_by_office(spark: SparkSession, source_folder: str) -> DataFrame:
 
 
 def stage_row_counts(spark: SparkSession, source_folder: str) -> DataFrame:
-    """Row count of every stage from the class match to the study sample."""
-    s = _study(spark, source_folder)
+    """Row count of every stage from the class match to the study sample.
+
+    What several stages start from (cohort, its citations, the analysis table) is computed once.
+    """
+    s = _study(spark, source_folder).pinned_cohort().shared_citation_pass()
+    s = s.with_tables(dated_forward=s.dated_forward.checkpoint(eager=True))
+    s = s.with_tables(analysis=s.analysis.checkpoint(eager=True))
     return profiling.stage_counts({
         "led_class_rows": s.class_rows,
         "led_application_classes": s.application_classes,

@@ -11,6 +11,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimlens.config import DEFAULT, StudyConfig
 from claimlens.operators import citations as cit
@@ -235,6 +236,12 @@ class Study:
         backward, forward = edges
         return self.with_tables(backward_edges=backward, forward_edges=forward)
 
+    def without_citations(self) -> "Study":
+        """This study with no citation edges, for results that use no citation counts: their
+        columns are 0 and the citation table is not read."""
+        none = self.sources.citations.filter(F.lit(False))
+        return self.with_tables(backward_edges=none, forward_edges=none)
+
     def with_tables(self, **frames: DataFrame) -> "Study":
         """A study in which the named intermediates are given, for example read back from
         written stages; everything downstream of them is derived from the given tables."""
