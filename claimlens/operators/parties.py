@@ -137,3 +137,22 @@ def applicant_portfolios(cohort: DataFrame, forward_counts: DataFrame, held: Dat
     return owned.join(names, "doc_std_name_id").select(
         "doc_std_name_id", "name", "patents", "litigated", (F.col("litigated") / F.col("patents")).alias("litigation_rate"), "mean_fwd_cit", "first_grant", "last_grant"
     )
+
+
+def applicant_citation_flows(links: DataFrame, held: DataFrame, names: DataFrame) -> DataFrame:
+    """Citations from applicant to applicant, with the share they have of all that the cited one gets.
+
+    ``links`` are distinct (pat_publn_id, cited_pat_publn_id) pairs. A link between publications of
+    several applicants counts in full for each pair of them. Links are added up per cited
+    publication before they are per pair, so large applicants cause no large groups of rows.
+    """
+    cited = links.join(held.select(F.col("doc_std_name_id").alias("cited_id"), F.col("pat_publn_id").alias("cited_pat_publn_id")), "cited_pat_publn_id")
+    received = cited.groupBy("cited_id").agg(F.count("*").alias("received"))
+    citing = held.select(F.col("doc_std_name_id").alias("citing_id"), "pat_publn_id")
+    per_patent = cited.join(citing, "pat_publn_id").groupBy("citing_id", "cited_id", "cited_pat_publn_id").agg(F.count("*").alias("n"))
+    flows = per_patent.groupBy("citing_id", "cited_id").agg(F.sum("n").alias("citations"), F.count("*").alias("patents"))
+    named = lambda side: names.select(F.col("doc_std_name_id").alias(f"{side}_id"), F.col("name").alias(f"{side}_name"))
+    return flows.join(received, "cited_id").join(named("citing"), "citing_id").join(named("cited"), "cited_id").select(
+        "citing_id", "cited_id", "citing_name", "cited_name", "citations", "patents",
+        (F.col("citing_id") == F.col("cited_id")).cast("int").alias("own"), (F.col("citations") / F.col("received")).alias("share"),
+    )
