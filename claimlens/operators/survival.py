@@ -209,3 +209,28 @@ def hazard_rows(followed: DataFrame, terms: dict[str, str], indicators: Sequence
             row = {"estimate": estimate, "se": se, "z": estimate / se, "p": normal_two_sided_p(estimate / se), "hazard_ratio": float(np.exp(estimate))}
         rows.append({"term": terms[column], **row, "patents": int(about[0]), "cases": int(about[1] or 0)})
     return rows
+
+
+def patent_years(followed: DataFrame, cohort: DataFrame, citations: DataFrame, publications: DataFrame, legal_events: DataFrame, year_days: int = 365) -> DataFrame:
+    """One row per patent and year of its follow-up, with what was known before the year began.
+
+    ``citers`` are distinct publications that cite the patent, ``legal_events`` its events so far.
+    Both are first counted by the year from which they are known. Running sums over a patent's
+    few years then give every row, so a patent cited by very many causes no large window.
+    """
+    patents = cohort.join(followed, "pat_publn_id").select("pat_publn_id", "appln_id", "publn_date", "days", "sued")
+    known_from = lambda date: F.greatest(F.lit(0), F.floor(F.datediff(date, "publn_date") / year_days) + 1).cast("int")
+    cited = citations.select(F.col("pat_publn_id").alias("citing"), F.col("cited_pat_publn_id").alias("pat_publn_id")).join(patents.select("pat_publn_id", "publn_date"), "pat_publn_id").distinct()
+    dated = cited.join(publications.select(F.col("pat_publn_id").alias("citing"), F.col("publn_date").alias("seen")), "citing")
+    events = legal_events.select("appln_id", F.col("prs_gazette_date").alias("seen")).join(patents.select("pat_publn_id", "appln_id", "publn_date"), "appln_id")
+    one, zero = F.lit(1), F.lit(0)
+    news = dated.select("pat_publn_id", known_from("seen").alias("year"), one.alias("citers"), zero.alias("legal_events")).union(
+        events.select("pat_publn_id", known_from("seen"), zero, one)
+    )
+    news = news.groupBy("pat_publn_id", "year").agg(F.sum("citers").alias("citers"), F.sum("legal_events").alias("legal_events"))
+    last = F.floor(F.col("days") / year_days).cast("int")
+    years = patents.select("pat_publn_id", "sued", last.alias("last"), F.explode(F.sequence(F.lit(0), last)).alias("year"))
+    so_far = Window.partitionBy("pat_publn_id").orderBy("year").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = lambda column: F.sum(F.coalesce(F.col(column), zero)).over(so_far).cast("long").alias(column)
+    sued = F.when(F.col("year") == F.col("last"), F.col("sued")).otherwise(0).cast("int")
+    return years.join(news, ["pat_publn_id", "year"], "left").select("pat_publn_id", "year", sued.alias("sued"), total("citers"), total("legal_events"))
