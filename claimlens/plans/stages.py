@@ -20,6 +20,7 @@ from claimlens.operators import features as feat
 from claimlens.operators import profiling
 from claimlens.plans.study import Study
 from claimlens.session import ensure_checkpoint_dir, fresh_folder, work_root
+from claimlens.sources.editions import update_edition
 from claimlens.sources.sinks import completed_attempt, write_stage, write_table, write_tables
 
 log = logging.getLogger(__name__)
@@ -93,6 +94,12 @@ def build_analysis(study: Study, folder: str) -> DataFrame:
     return prepare_stage(extract_stage(study, f"{folder}/extract"), f"{folder}/prepare")
 
 
+def update_analysis(study: Study, folder: str) -> DataFrame:
+    """Bring the analysis table stored in ``folder`` up to the study's sources; return the patents
+    whose rows are new or changed. Until all rows are written, readers get the table as it was."""
+    return update_edition(study.analysis, folder, "pat_publn_id")
+
+
 def source_state(spark: SparkSession, source_folder: str) -> str:
     """Changes whenever a source file is added, removed or written again.
 
