@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from claimlens.llm.stored import stored
 from claimlens.llm.textwords import Words, mix, row_slices, split_words, text_bytes, word_hashes
+from claimlens.llm.training import low_hashes
 
 STATES = 8
 #: Words with a symbol of their own, classes of the others, words whose counts all tasks know.
@@ -231,7 +232,8 @@ def train_states(texts: DataFrame, vocabulary: Vocabulary) -> States:
     rng = np.random.default_rng(0)
     states = improve(np.ones(STATES), np.ones((STATES, STATES)) + 20 * np.eye(STATES), rng.random((SYMBOLS, STATES)) + 0.1)
     stretches = stored(texts.select("text", "mark").mapInArrow(_encode(vocabulary), "mark long, symbols binary"), "symbols")
-    sample = pa.array([bytes(r[0]) for r in stretches.orderBy(F.xxhash64("mark", "symbols")).limit(SAMPLE).select("symbols").collect()], pa.binary())
+    key = F.xxhash64("mark", "symbols")
+    sample = pa.array([bytes(r[0]) for r in low_hashes(stretches, key, SAMPLE).orderBy(key).limit(SAMPLE).select("symbols").collect()], pa.binary())
     if not len(sample):
         return states
     for _ in range(SAMPLE_ROUNDS):

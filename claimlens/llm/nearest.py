@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlens.llm.stored import stored
+from claimlens.llm.training import low_hashes
 
 #: Pivots, a fixed-size sample by hash.
 PIVOTS = 64
@@ -119,7 +120,8 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5, scale: int =
     if not queries or not width:
         return spark.createDataFrame([], names)
 
-    sample = rows.select("vector", "id").orderBy(F.xxhash64("id"), "id").limit(PIVOTS).collect()
+    key = F.xxhash64("id")
+    sample = low_hashes(rows.select("vector", "id"), key, PIVOTS).orderBy(key, "id").limit(PIVOTS).collect()
     pivots = np.unique([np.pad(r["vector"], (0, width - len(r["vector"]))) for r in sample], axis=0)
     near = _nearest_pivot(width, pivots)
     # Summaries: the members nearest to each pivot, and how far queries lie from theirs.

@@ -65,6 +65,22 @@ def test_groups_match_a_comparison_of_all_pairs(spark):
     assert sorted(r.doc_id for r in drop_near_duplicates(frame).collect()) == want
 
 
+def test_rare_links_in_a_crowd(spark):
+    """Made-up versions of one text: all look alike, but few pairs are similar enough."""
+    rng = random.Random(2)
+    base = [f"w{rng.randrange(5000)}" for _ in range(300)]
+    rows = []
+    for i in range(600):
+        version = list(base)
+        for at in rng.sample(range(300), rng.choice([3, 4])):
+            version[at] = f"x{rng.randrange(10**9)}"
+        rows.append((i, " ".join(version)))
+    want = direct(rows, 85)
+    assert 100 < sum(kept for *_, kept in want) < 500
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), similar=85).drop("mark").collect()
+    assert sorted(map(tuple, got)) == want
+
+
 def test_repeated_and_null_ids(spark):
     text = "a text that two rows have in common word for word"
     rows = [(1, text), (1, text), (2, text), (None, text), (None, "some other text stands here alone today"), (3, None), (3, None)]
