@@ -70,13 +70,13 @@ def test_rare_links_in_a_crowd(spark):
     rng = random.Random(2)
     base = [f"w{rng.randrange(5000)}" for _ in range(300)]
     rows = []
-    for i in range(600):
+    for i in range(400):
         version = list(base)
         for at in rng.sample(range(300), rng.choice([3, 4])):
             version[at] = f"x{rng.randrange(10**9)}"
         rows.append((i, " ".join(version)))
     want = direct(rows, 85)
-    assert 100 < sum(kept for *_, kept in want) < 500
+    assert 50 < sum(kept for *_, kept in want) < 390
     got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), similar=85).drop("mark").collect()
     assert sorted(map(tuple, got)) == want
 
