@@ -22,6 +22,7 @@ import hashlib
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -91,24 +92,40 @@ class Aligner:
         ]
         self.blank = self.b.piece_to_id("▁")
         self.a_sizes, self.b_sizes = (np.array([len(x) for x in names]) for names in (self.a_bytes, self.b_bytes))
-        self.forget()
-
-    def forget(self) -> None:
+        # A group lists its tokens of A, then those of B: each id with what stands before it.
+        self.printed = [f"{mark}{i}".encode() for names, marks in ((self.a_bytes, ",;"), (self.b_bytes, ",|")) for mark in marks for i in range(len(names))]
         self.rows: dict[bytes, int] = {}
         self.names: list[bytes] = []
         self.measures = np.zeros((0, len(MEASURES)), np.int64)
         self.codes, self.starts = np.zeros(0, np.int64), np.zeros(1, np.int64)
+        self.used = np.zeros(0, np.int64)
+
+    def forget(self) -> None:
+        """Keep only units that came back, at most half of what may be remembered."""
+        kept = np.argsort(-self.used, kind="stable")[: KNOWN // 2]
+        kept = kept[self.used[kept] > 1]
+        units, n = list(self.rows), np.diff(self.starts)[kept]
+        self.codes = self.codes[np.repeat(self.starts[kept] - np.cumsum(n) + n, n) + np.arange(n.sum())]
+        self.starts = np.concatenate([[0], np.cumsum(n)])
+        self.measures, self.used = self.measures[kept], self.used[kept] // 2
+        self.names = [self.names[i] for i in kept.tolist()]
+        self.rows = {units[i]: row for row, i in enumerate(kept.tolist())}
+
+    @staticmethod
+    def restored(units: list[bytes], ids: list[list[int]], entries: list[bytes]) -> np.ndarray:
+        """Whether the tokens of each unit have its very bytes."""
+        found = [b"".join([entries[i] for i in x]) for x in ids]
+        return np.fromiter(map(bytes.__eq__, found, units), bool, len(units))
 
     def learn(self, units: list[bytes]) -> None:
         """Align new units and remember them. One that is not restored has no groups."""
         texts = [u.decode() for u in units]
         a = [e.ids for e in self.a.encode_batch_fast(texts, add_special_tokens=False)]
         b = [ids or [self.blank] for ids in self.b.encode([t[1:] for t in texts], num_threads=1)]
-        for i, unit in enumerate(units):
-            if b"".join(map(self.a_bytes.__getitem__, a[i])) != unit or b"".join(map(self.b_bytes.__getitem__, b[i])) != unit:
-                a[i] = b[i] = []
-        n_a, n_b = (np.array([len(x) for x in ids]) for ids in (a, b))
-        flat_a, flat_b = (np.array([i for x in ids for i in x], np.int64) for ids in (a, b))
+        for i in np.flatnonzero(~(self.restored(units, a, self.a_bytes) & self.restored(units, b, self.b_bytes))).tolist():
+            a[i] = b[i] = []
+        n_a, n_b = (np.fromiter(map(len, ids), np.int64, len(ids)) for ids in (a, b))
+        flat_a, flat_b = (np.fromiter(chain.from_iterable(ids), np.int64, n.sum()) for ids, n in ((a, n_a), (b, n_b)))
         ends_a, ends_b = np.cumsum(self.a_sizes[flat_a]), np.cumsum(self.b_sizes[flat_b])
         # Between two neighbouring token ends lies what exactly one token of each side shares.
         edges = np.union1d(ends_a, ends_b)
@@ -117,14 +134,19 @@ class Aligner:
         shared = np.flatnonzero((ends_a[of_a] == edges) & (ends_b[of_b] == edges))
         n_links, n_groups = np.bincount(unit, minlength=len(units)), np.bincount(unit[shared], minlength=len(units))
 
-        def joined(flat: np.ndarray, last: np.ndarray) -> list[str]:
-            ids, stops = list(map(str, flat.tolist())), (last + 1).tolist()
-            return [",".join(ids[x:y]) for x, y in zip([0, *stops[:-1]], stops, strict=True)] if stops else []
-
-        groups = [f"{x}|{y}" for x, y in zip(joined(flat_a, of_a[shared]), joined(flat_b, of_b[shared]), strict=True)]
-        at = np.concatenate([[0], np.cumsum(n_groups)]).tolist()
+        # The tokens of both sides in the order in which groups list them.
+        last_a, last_b = np.append(-1, of_a[shared]), np.append(-1, of_b[shared])
+        place_a = np.arange(len(flat_a)) + np.repeat(last_b[:-1] + 1, np.diff(last_a))
+        place_b = np.arange(len(flat_b)) + np.repeat(last_a[1:] + 1, np.diff(last_b))
+        printed = np.zeros(len(flat_a) + len(flat_b), np.int64)
+        printed[place_a], printed[place_b] = flat_a, flat_b + 2 * len(self.a_bytes)
+        printed[place_a[last_a[:-1] + 1]] += len(self.a_bytes)
+        printed[place_b[last_b[:-1] + 1]] += len(self.b_bytes)
+        groups = [self.printed[i] for i in printed.tolist()]
+        at = np.concatenate([[0], np.cumsum(n_a + n_b)]).tolist()
         self.rows.update(zip(units, range(len(self.names), len(self.names) + len(units)), strict=True))
-        self.names.extend(";".join(groups[x:y]).encode() for x, y in zip(at[:-1], at[1:], strict=True))
+        self.names.extend([b"".join(groups[x:y])[1:] for x, y in zip(at[:-1], at[1:], strict=True)])
+        self.used = np.append(self.used, np.zeros(len(units), np.int64))
         self.measures = np.concatenate([self.measures, np.stack([n_a, n_b, n_groups, n_links], 1)])
         self.codes = np.concatenate([self.codes, (flat_a[of_a] << 32) | flat_b[of_b]])
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(n_links)])
@@ -139,7 +161,9 @@ class Aligner:
         new = [u for u in distinct if u not in self.rows]
         for at in range(0, len(new), LEARNED):
             self.learn(new[at : at + LEARNED])
-        return np.fromiter(map(self.rows.__getitem__, distinct), np.int64, len(distinct))[back]
+        rows = np.fromiter(map(self.rows.__getitem__, distinct), np.int64, len(distinct))
+        self.used[rows] += 1
+        return rows[back]
 
 
 @lru_cache(maxsize=1)
