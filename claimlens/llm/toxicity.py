@@ -16,10 +16,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.llm.stored import stored
+from claimlens.llm.textwords import row_slices, text_bytes
 
 #: Symbols of the grammar. ``CLEAR`` follows the last word of a clause.
 OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT, CLEAR = range(7)
@@ -217,13 +219,20 @@ def learn_stems(sample: DataFrame) -> dict[str, float]:
     }
 
 
+def _scores(scorer: Scorer, texts: pa.Array) -> pa.Array:
+    """The score of each text. Only a slice of the texts is held as Python strings at a time."""
+    _, offsets = text_bytes(texts)
+    found = [scorer.score(text) for a, b in row_slices(offsets) for text in texts.slice(a, b - a).to_pylist()]
+    return pa.array(found, pa.float64())
+
+
 def toxicity(text: Column, stems: dict[str, float]) -> Column:
     """The score of a text column; null and empty texts get 0."""
 
-    @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scorer = Scorer(stems)
         for batch in batches:
-            yield pd.Series([scorer.score(t) for t in batch], dtype="float64")
+            yield _scores(scorer, batch)
 
     return score(text)

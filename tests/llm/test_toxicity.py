@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from claimlens.llm.toxicity import Scorer, learn_stems, toxicity
+from claimlens.llm.toxicity import Scorer, _scores, learn_stems, toxicity
 
 
 def test_grammar_weighs_clauses():
@@ -31,3 +33,14 @@ def test_learned_stems_catch_inflections_and_ignore_copies(spark):
 
 def test_without_labels_the_listed_words_remain(spark):
     assert learn_stems(spark.createDataFrame([], "text string, label int"))["idiot"] > 0.3
+
+
+def test_a_batch_of_texts_is_not_copied_whole():
+    texts = pa.array([None, "You idiot!", *["a quiet day " * 2000] * 800])
+    scorer = Scorer({"idiot": 0.9})
+    tracemalloc.start()
+    scores = _scores(scorer, texts).to_pylist()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert scores[0] == 0 and scores[1] > 0.8 and set(scores[2:]) == {0}
+    assert peak < texts.nbytes / 4
