update_analysis_table: write the cohort and its person links once per update

Symptom: each update read the person links three times, and sent them, the class rows and the legal events whole through shuffles to find the few rows of the cohort.
Evidence: on 0.13 GB the query read 44.1 million rows and shuffled 450 MB, in 93 exchanges; the pinned cohort was taken to be as large as the tables it was drawn from, so no join with it was a broadcast.
Fix: update_analysis writes the cohort and its person links as Parquet and reads them back; Spark then knows their size and broadcasts a cohort that is small enough, and a larger one is still joined by a shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 948 -> 841 s, shuffle 4.39 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 3.66 -> 2.92 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 397 -> 277 MB; at 6 GB of input CPU 3597 -> 2544 s, shuffle 32.09 -> 12.52 GB, spill 0.00 -> 0.00 GB, read 23.44 -> 19.43 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 982 -> 589 MB; with hot keys, at 1 GB of input CPU 874 -> 793 s, shuffle 4.24 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 3.57 -> 2.85 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 397 -> 338 MB.

@@ -96,7 +96,15 @@ def build_analysis(study: Study, folder: str) -> DataFrame:
 
 def update_analysis(study: Study, folder: str) -> DataFrame:
     """Bring the analysis table stored in ``folder`` up to the study's sources; return the patents
-    whose rows are new or changed. Until all rows are written, readers get the table as it was."""
+    whose rows are new or changed. Until all rows are written, readers get the table as it was.
+
+    The cohort and its person links are written first, as team counts and applicant countries
+    both need the links. Spark knows the size of a written table, so joins with a small cohort
+    broadcast it and do not shuffle the source tables.
+    """
+    work = fresh_folder(study.spark, "analysis-update")
+    for name in ("cohort", "person_links"):
+        study = study.with_tables(**{name: write_table(getattr(study, name), f"{work}/{name}")})
     return update_edition(study.analysis, folder, "pat_publn_id")
 
 
