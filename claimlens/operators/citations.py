update_analysis_table: carry only the citation columns that are counted

Symptom: each update moved and stored all nine columns of the citation rows, though the indicators are counted from four.
Evidence: on 0.13 GB one shuffle of citation rows wrote 130 MB of the query's 282; the pass that finds the cohort's citations writes its rows to a checkpoint, and Spark cannot leave out unused columns before one.
Fix: update_analysis selects the four columns before the citation pass.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 948 -> 841 s, shuffle 4.39 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 3.66 -> 2.92 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 397 -> 277 MB; at 6 GB of input CPU 3597 -> 2544 s, shuffle 32.09 -> 12.52 GB, spill 0.00 -> 0.00 GB, read 23.44 -> 19.43 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 982 -> 589 MB; with hot keys, at 1 GB of input CPU 874 -> 793 s, shuffle 4.24 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 3.57 -> 2.85 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 397 -> 338 MB.

@@ -216,6 +216,10 @@ def science_citation_count(edges: DataFrame) -> DataFrame:
     )
 
 
+# Citation columns that the analysis table's indicators are counted from, in either direction.
+INDICATOR_COLUMNS = ("pat_publn_id", "cited_pat_publn_id", "npl_publn_id", "npl_citn_seq_nr")
+
+
 def backward_indicators(edges: DataFrame) -> DataFrame:
     """``bck_cit`` and ``sci_cit`` from one pass over the backward edges.
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from claimlens.config import DEFAULT, StudyConfig
 from claimlens.operators import features as feat
 from claimlens.operators import profiling
+from claimlens.operators.citations import INDICATOR_COLUMNS
 from claimlens.plans.study import Study
 from claimlens.session import ensure_checkpoint_dir, fresh_folder, work_root
 from claimlens.sources.editions import update_edition
@@ -102,6 +103,7 @@ def update_analysis(study: Study, folder: str) -> DataFrame:
     both need the links. Spark knows the size of a written table, so joins with a small cohort
     broadcast it and do not shuffle the source tables.
     """
+    study = study.with_citation_columns(*INDICATOR_COLUMNS)
     work = fresh_folder(study.spark, "analysis-update")
     for name in ("cohort", "person_links"):
         study = study.with_tables(**{name: write_table(getattr(study, name), f"{work}/{name}")})

@@ -242,6 +242,13 @@ class Study:
         none = self.sources.citations.filter(F.lit(False))
         return self.with_tables(backward_edges=none, forward_edges=none)
 
+    def with_citation_columns(self, *columns: str) -> "Study":
+        """This study with only the given columns of the citation table. Steps that write citation
+        rows write every column they are given, so Spark cannot leave out unused ones itself."""
+        other = self.with_tables()
+        other.sources = self.sources.selecting("citations", *columns)
+        return other
+
     def with_tables(self, **frames: DataFrame) -> "Study":
         """A study in which the named intermediates are given, for example read back from
         written stages; everything downstream of them is derived from the given tables."""

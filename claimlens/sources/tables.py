@@ -76,6 +76,10 @@ class PatentSources:
     def names(self) -> list[str]:
         return list(self._frames)
 
+    def selecting(self, name: str, *columns: str) -> "PatentSources":
+        """These sources with only the given columns in the named table."""
+        return PatentSources(self.spark, {**self._frames, name: self[name].select(*columns)}, self._folder)
+
     @property
     def applications(self) -> DataFrame:
         return self._frames["applications"]

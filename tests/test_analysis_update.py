@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from row_comparison import normalized
 
+from claimlens.operators import citations as cit
 from claimlens.plans import stages
 from claimlens.plans.study import Study
 from claimlens.sources.editions import current_edition
@@ -57,3 +58,11 @@ def test_source_links_are_cut_down_once(spark, sf0001, tmp_path, monkeypatch):
     monkeypatch.setattr(stages, "update_edition", lambda table, folder, key: tables.append(table))
     stages.update_analysis(Study.from_folder(spark, sf0001), str(tmp_path))
     assert not any("person_links.parquet" in file for file in tables[0].inputFiles())
+
+
+def test_only_counted_citation_columns_are_written(spark, sources, tmp_path, monkeypatch):
+    columns = []
+    split = cit.cohort_citation_edges
+    monkeypatch.setattr(cit, "cohort_citation_edges", lambda citations, cohort: columns.append(citations.columns) or split(citations, cohort))
+    stages.update_analysis(Study(sources), str(tmp_path))
+    assert columns == [["pat_publn_id", "cited_pat_publn_id", "npl_publn_id", "npl_citn_seq_nr"]]
